@@ -8,7 +8,8 @@ from __future__ import annotations
 
 
 def strip(x: str) -> str:
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    ws = "[\\s\\x{00A0}\\x{2007}\\x{202F}\\x{2028}\\x{2029}\\x{3000}\\x{1680}\\x{2000}-\\x{200A}\\x{205F}\\x{0085}]"
+    return f"regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
 
 
 def token(x: str) -> str:

@@ -54,3 +54,16 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read one table as a stream of its files (new files are picked up as they land)."""
+    schema = spark.read.parquet(table_path(folder, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    df = reader.parquet(folder)
+    ntz = [f.name for f in schema.fields if f.dataType.typeName() == "timestamp_ntz"]
+    if ntz:
+        df = df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
+    return df

@@ -7,18 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table (rows) that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest estimated size (bytes) of a side that is shipped to every executor.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (an upper bound without
+    cost-based statistics), read from the plan without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Hint ``df`` for a broadcast join only after checking it is small.
 
     Reference tables (catalogues, bands, regions) are small by nature, but a
-    caller may pass a bigger one; beyond ``max_rows`` the join is left to the
+    caller may pass a bigger one; beyond ``max_bytes`` the join is left to the
     planner (shuffle join, or adaptive execution's own size-checked broadcast).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

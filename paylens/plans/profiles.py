@@ -159,3 +159,15 @@ c AS (SELECT submission_id, count(*) AS n FROM survey_rows GROUP BY submission_i
 SELECT company, pick.submission_id, received_at, n_submissions,
   list_sort(list_filter(ids, lambda x: x <> pick.submission_id)) AS replaced, coalesce(c.n, 0) AS rows
 FROM pick LEFT JOIN c USING (submission_id)"""
+
+
+def profile_violations(profiles: DataFrame, fields=REQUIRED_PROFILE_FIELDS) -> DataFrame:
+    """Submission-level violations of the company sheet, in the violations layout."""
+    checks = [F.struct(F.lit(f).alias("column"), F.lit("profile_missing").alias("rule"),
+                       is_blank(f, BLANK_GENERAL).alias("failed"), F.col(f).alias("raw_value")) for f in fields]
+    bad_name = ~is_blank("company", BLANK_GENERAL) & ~F.col("company").rlike(COMPANY_NAME_PATTERN)
+    checks.append(F.struct(F.lit("company").alias("column"), F.lit("profile_bad_name").alias("rule"),
+                           bad_name.alias("failed"), F.col("company").alias("raw_value")))
+    out = profiles.select("submission_id", F.inline(F.array(*checks))).where("failed")
+    return out.select("submission_id", F.lit(None).cast("long").alias("row_id"), "rule",
+                      F.lit(0).alias("rule_order"), "column", "raw_value")

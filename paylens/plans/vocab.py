@@ -19,26 +19,26 @@ def region_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("row_id", "source_text", "resolved", "ok")
 
 
-def _normalized(spark: SparkSession, folder: str, col: str, fn, keep: bool, raises: bool, out: str) -> DataFrame:
+def _normalized(spark: SparkSession, folder: str, col: str, kind: str, keep: bool, raises: bool, out: str) -> DataFrame:
     rows = read_table(spark, folder, "survey_rows").select("row_id", col)
-    df = V.keyword_normalization(rows, col, fn, keep, raises)
+    df = V.keyword_normalization(rows, col, kind, keep, raises)
     return df.select("row_id", F.col(col).alias("raw"), F.col("__value").alias(out), F.col("__ok").alias("ok"))
 
 
 def role_type_normalization(spark: SparkSession, folder: str) -> DataFrame:
     """Manager / specialist answer as 'Руководитель' or 'Специалист'; unmatched text
     is kept lower-cased and flagged."""
-    return _normalized(spark, folder, "role_type", V.role_label, True, True, "role_type")
+    return _normalized(spark, folder, "role_type", "role", True, True, "role_type")
 
 
 def performance_normalization(spark: SparkSession, folder: str) -> DataFrame:
     """Performance rating as one of three Russian ratings; unmatched text becomes null."""
-    return _normalized(spark, folder, "performance", V.performance_label, False, False, "performance")
+    return _normalized(spark, folder, "performance", "performance", False, False, "performance")
 
 
 def gender_normalization(spark: SparkSession, folder: str) -> DataFrame:
     """Gender as 'Ж' or 'М' from the first matching word; otherwise null."""
-    return _normalized(spark, folder, "gender", V.gender_label, False, False, "gender")
+    return _normalized(spark, folder, "gender", "gender", False, False, "gender")
 
 
 def lti_type_normalization(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +46,6 @@ def lti_type_normalization(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "survey_rows")
     grants = rows.select("row_id", F.inline(F.array(*[
         F.struct(F.lit(i).alias("grant"), F.col(f"lti_type_{i}").alias("lti_type")) for i in (1, 2, 3)])))
-    df = V.keyword_normalization(grants, "lti_type", V.lti_type_label, True, True)
+    df = V.keyword_normalization(grants, "lti_type", "lti_type", True, True)
     return df.select("row_id", "grant", F.col("lti_type").alias("raw"), F.col("__value").alias("lti_type"),
                      F.col("__ok").alias("ok"))

@@ -15,6 +15,7 @@ from paylens.operators.joins import null_safe_join
 from paylens.operators.pay import with_pay_elements
 from paylens.operators.peers import group_median
 from paylens.operators.ranking import rank_within
+from paylens.plans import sqltext as q
 from paylens.plans.profiles import with_profile
 from paylens.sources.tables import DEPARTMENTS, POSITION_KEY, read_table
 
@@ -186,3 +187,153 @@ def grade_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     carry = ["bp", "median", "group_id", "grade_old", "unchanged"]
     out = first_per_queue(df, GRADE_QUEUE_KEY, carry)
     return out.select("queue", "row_id", "grade", "class", "bp", "median", "group_id", "grade_old", "unchanged")
+
+
+# Reference SQL (DuckDB) for the reports above, over the same tables.
+def _catalogue_check_sql(source: str, extra: str) -> str:
+    levels = (("function_code", "function_name"), ("subfunction_code", "subfunction_name"),
+              ("specialization_code", "specialization_name"))
+    names = ",\n".join(
+        f"n_{c} AS (SELECT {q.code(c)} AS k, arg_min({n}, ordinal) FILTER (WHERE {n} IS NOT NULL) AS name "
+        f"FROM job_catalogue WHERE {q.code(c)} IS NOT NULL GROUP BY 1)" for c, n in levels)
+    return f"""
+WITH {names},
+src AS (SELECT {extra}, {q.code('function_code')} AS f, {q.code('subfunction_code')} AS s,
+               {q.code('specialization_code')} AS p FROM {source}),
+chk AS (
+  SELECT src.*, nf.name AS fname, ns.name AS sname, np.name AS pname,
+    (nf.k IS NOT NULL AND ns.k IS NOT NULL AND (p IS NULL OR np.k IS NOT NULL)) AS in_catalogue,
+    coalesce(starts_with(s, f), false) AS sub_ok,
+    (p IS NULL OR coalesce(starts_with(p, s), false)) AS spec_ok
+  FROM src LEFT JOIN n_function_code nf ON nf.k = f LEFT JOIN n_subfunction_code ns ON ns.k = s
+  LEFT JOIN n_specialization_code np ON np.k = p)"""
+
+
+CODE_HIERARCHY_CHECK_SQL = _catalogue_check_sql("survey_rows", "row_id") + """
+SELECT row_id,
+  CASE WHEN in_catalogue THEN f END AS function_code, CASE WHEN in_catalogue THEN s END AS subfunction_code,
+  CASE WHEN in_catalogue THEN p END AS specialization_code, CASE WHEN in_catalogue THEN fname END AS function_name,
+  CASE WHEN in_catalogue THEN sname END AS subfunction_name,
+  CASE WHEN in_catalogue THEN pname END AS specialization_name,
+  in_catalogue AS known, sub_ok, spec_ok
+FROM chk"""
+
+CODE_HIERARCHY_RECHECK_SQL = _catalogue_check_sql("code_fixes", "row_id, queue") + """
+SELECT row_id, queue,
+  CASE WHEN in_catalogue AND sub_ok AND spec_ok THEN f END AS function_code,
+  CASE WHEN in_catalogue AND sub_ok AND spec_ok THEN s END AS subfunction_code,
+  CASE WHEN in_catalogue AND sub_ok AND spec_ok THEN p END AS specialization_code,
+  in_catalogue, sub_ok, spec_ok
+FROM chk"""
+
+_FILLED = f"""
+WITH {q.prior_match_cte()},
+rows_c AS ({q.rows_with_company()}),
+matched AS (
+  SELECT r.*, h.function_code AS old_function, h.subfunction_code AS old_subfunction,
+    h.specialization_code AS old_specialization, h.grade AS grade_old
+  FROM rows_c r LEFT JOIN hist_first h ON {q.same('r', 'h')}),
+filled AS (
+  SELECT row_id, submission_id, company, dep_1, dep_2, dep_3, dep_4, dep_5, dep_6, job_title, region,
+    {q.blank('function_code', q.BLANK_NARROW)} AS was_empty,
+    old_function, old_subfunction, old_specialization, grade_old,
+    CASE WHEN {q.blank('function_code', q.BLANK_NARROW)} THEN old_function ELSE function_code END AS function_code,
+    CASE WHEN {q.blank('subfunction_code', q.BLANK_NARROW)} THEN old_subfunction ELSE subfunction_code END
+      AS subfunction_code,
+    CASE WHEN {q.blank('specialization_code', q.BLANK_NARROW)} THEN old_specialization ELSE specialization_code END
+      AS specialization_code,
+    (old_function IS NULL OR coalesce(old_function = function_code, false)) AS unchanged,
+    {q.grade('grade')} AS grade_now
+  FROM matched)"""
+
+PRIOR_YEAR_CODES_SQL = _FILLED + """
+SELECT row_id, old_function, old_subfunction, old_specialization, function_code, subfunction_code,
+  specialization_code, unchanged FROM filled"""
+
+PRIOR_YEAR_GRADES_SQL = _FILLED + """
+SELECT row_id, grade_old, coalesce(grade_now, grade_old) AS grade,
+  CASE WHEN grade_now IS NOT NULL THEN 'client' WHEN grade_old IS NOT NULL THEN 'history' ELSE 'model' END AS origin,
+  (grade_old IS NULL OR coalesce(grade_old = grade_now, false)) AS unchanged
+FROM filled"""
+
+FILL_STATISTICS_SQL = _FILLED + """
+SELECT submission_id, count(*) AS total_count, count_if(was_empty) AS empty_count,
+  count_if(was_empty AND function_code IS NOT NULL) AS count_past_year,
+  count_if(was_empty AND function_code IS NULL) AS count_model,
+  coalesce(bool_or(lower(company) IN (SELECT lower(company) FROM prior_rows)), false) AS has_history
+FROM filled GROUP BY submission_id"""
+
+_QUEUE_KEY = ("submission_id",) + q.POSITION
+
+CODE_REVIEW_QUEUE_SQL = _FILLED + f"""
+SELECT CASE WHEN function_code IS NOT NULL THEN 'prefill' ELSE 'model' END AS queue, submission_id, row_id,
+  function_code, subfunction_code, specialization_code, old_function, unchanged
+FROM filled
+QUALIFY row_number() OVER (PARTITION BY (function_code IS NOT NULL), {', '.join(_QUEUE_KEY)} ORDER BY row_id) = 1"""
+
+
+def _winners_sql(table: str, carry: str, order: str, key_expr) -> str:
+    key = ", ".join(f"{key_expr(k)} AS {k}" for k in _QUEUE_KEY)
+    return f"""
+SELECT * FROM (SELECT queue, {key}, {carry}, row_id AS fix_row, edited_at FROM {table})
+QUALIFY row_number() OVER (PARTITION BY queue, {', '.join(_QUEUE_KEY)} ORDER BY {order}) = 1"""
+
+
+_CODES = ("function_code", "subfunction_code", "specialization_code")
+
+CODE_CORRECTIONS_APPLY_SQL = f"""
+WITH w AS ({_winners_sql('code_fixes', ', '.join(_CODES), 'fix_row, edited_at', lambda k: k)}),
+j AS (
+  SELECT r.row_id, {', '.join(f'coalesce(m.{c}, pf.{c}, r.{c}) AS new_{c}, r.{c} AS old_{c}' for c in _CODES)}
+  FROM survey_rows r
+  LEFT JOIN (SELECT * FROM w WHERE queue = 'model') m ON {q.same('r', 'm', _QUEUE_KEY)}
+  LEFT JOIN (SELECT * FROM w WHERE queue = 'prefill') pf ON {q.same('r', 'pf', _QUEUE_KEY)})
+SELECT row_id, {', '.join(f'{q.code("new_" + c)} AS {c}' for c in _CODES)},
+  ({' OR '.join(f'{q.code("new_" + c)} IS DISTINCT FROM {q.code("old_" + c)}' for c in _CODES)}) AS changed
+FROM j"""
+
+
+def _trim_key(k: str) -> str:
+    return f"coalesce({q.strip(k)}, '')"
+
+
+GRADE_CORRECTIONS_APPLY_SQL = f"""
+WITH w AS ({_winners_sql('grade_fixes', 'grade', 'fix_row, edited_at, grade', _trim_key)}),
+r AS (SELECT row_id, {', '.join(f'{_trim_key(k)} AS {k}' for k in _QUEUE_KEY)}, {q.grade('grade')} AS g
+      FROM survey_rows)
+SELECT r.row_id, CAST(coalesce(m.grade, pf.grade, r.g) AS INTEGER) AS grade,
+  CASE WHEN m.grade IS NOT NULL THEN 'model' WHEN pf.grade IS NOT NULL THEN 'prefill' ELSE 'row' END AS source
+FROM r
+LEFT JOIN (SELECT * FROM w WHERE queue = 'model') m ON {q.same('r', 'm', _QUEUE_KEY)}
+LEFT JOIN (SELECT * FROM w WHERE queue = 'prefill') pf ON {q.same('r', 'pf', _QUEUE_KEY)}"""
+
+_MEDIAN_KEY = "submission_id, company, job_title, region, function_code, subfunction_code, specialization_code"
+
+
+def _median_sql(source: str) -> str:
+    return f"""
+med_in AS (SELECT s.*, pay.bp FROM ({source}) s LEFT JOIN (SELECT row_id, bp FROM pay) pay USING (row_id)),
+med AS (
+  SELECT *, median(bp) OVER (PARTITION BY {_MEDIAN_KEY}) AS median,
+    min(row_id) OVER (PARTITION BY {_MEDIAN_KEY}) AS first_row FROM med_in),
+classed AS (
+  SELECT *, CASE WHEN median <> 0 AND bp / median >= 2 THEN 'More'
+                 WHEN median <> 0 AND bp / median <= 0.5 THEN 'Less' ELSE 'Average' END AS class,
+    CAST(dense_rank() OVER (PARTITION BY submission_id, company ORDER BY first_row) AS INTEGER) AS group_id
+  FROM med)"""
+
+
+MEDIAN_COMPARISON_SQL = "WITH " + q.pay_elements_cte() + "," + _median_sql(q.rows_with_company()) + """
+SELECT row_id, median, class, group_id FROM classed"""
+
+GRADE_REVIEW_QUEUE_SQL = _FILLED + "," + q.pay_elements_cte() + "," + _median_sql(
+    "SELECT f.* EXCLUDE (function_code, subfunction_code, specialization_code, unchanged), r.function_code, "
+    "r.subfunction_code, r.specialization_code, p.sector, coalesce(f.grade_now, f.grade_old) AS grade, "
+    "(f.grade_old IS NULL OR coalesce(f.grade_old = f.grade_now, false)) AS unchanged "
+    "FROM filled f JOIN survey_rows r USING (row_id) LEFT JOIN survey_profiles p ON p.submission_id = f.submission_id"
+) + f"""
+SELECT CASE WHEN grade IS NOT NULL THEN 'prefill' ELSE 'model' END AS queue, row_id, grade, class, bp, median,
+  group_id, grade_old, unchanged
+FROM classed
+QUALIFY row_number() OVER (PARTITION BY (grade IS NOT NULL), {', '.join(_QUEUE_KEY)}, sector, grade, class
+                           ORDER BY row_id) = 1"""

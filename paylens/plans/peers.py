@@ -12,6 +12,7 @@ from paylens.operators.pay import with_pay_elements
 from paylens.operators.peers import group_median, long_metrics
 from paylens.operators.ranking import exact_percentiles
 from paylens.operators.fields import grade_value
+from paylens.plans import sqltext as q
 from paylens.plans.profiles import with_profile
 from paylens.sources.tables import DEPARTMENTS, read_table
 
@@ -172,3 +173,77 @@ def band_position(spark: SparkSession, folder: str) -> DataFrame:
     df = pay.join(bands, "grade")
     pos = F.try_divide(F.col("bp") - F.col("bp_min"), F.col("bp_max") - F.col("bp_min"))
     return df.select("row_id", "grade", "bp", pos.alias("position"))
+
+
+# Reference SQL (DuckDB) for the reports above, over the same tables.
+_WITH_PAY = "WITH " + q.pay_elements_cte() + f""",
+rp AS (
+  SELECT r.row_id, r.submission_id, r.job_title, r.region, r.function_code, r.subfunction_code, p.company,
+    {q.role()} AS role_code, {q.grade('r.grade')} AS grade_v, pay.bp, pay.tc, pay.ttc, pay.tdc, pay.ti
+  FROM survey_rows r LEFT JOIN survey_profiles p USING (submission_id)
+  LEFT JOIN (SELECT row_id, bp, tc, ttc, tdc, ti FROM pay) pay ON pay.row_id = r.row_id)"""
+
+PAY_PER_HEAD_SQL = _WITH_PAY + """
+SELECT 'region' AS level, company, CAST(NULL AS VARCHAR) AS role_code, region,
+  sum(bp) / nullif(count(job_title), 0) AS value
+FROM rp WHERE company IS NOT NULL AND region IS NOT NULL GROUP BY company, region
+UNION ALL
+SELECT 'role', company, role_code, region, sum(bp) / nullif(count(job_title), 0)
+FROM rp WHERE company IS NOT NULL AND role_code IS NOT NULL AND region IS NOT NULL GROUP BY company, role_code, region"""
+
+PAYROLL_SHARE_SQL = _WITH_PAY + """
+SELECT row_id, total, CASE WHEN total <> 0 THEN bp / total END AS share
+FROM (SELECT *, sum(bp) OVER (PARTITION BY company, region) AS total FROM rp
+      WHERE company IS NOT NULL AND region IS NOT NULL)"""
+
+SUBFUNCTION_COUNT_SQL = """
+SELECT p.company, r.function_code,
+  count(DISTINCT r.subfunction_code) + max(CASE WHEN r.subfunction_code IS NULL THEN 1 ELSE 0 END) AS n_subfunctions
+FROM survey_rows r JOIN survey_profiles p USING (submission_id)
+WHERE p.company IS NOT NULL AND r.function_code IS NOT NULL
+GROUP BY p.company, r.function_code"""
+
+COMPA_RATIO_SQL = _WITH_PAY + """
+SELECT row_id, median, CASE WHEN median <> 0 THEN bp / median END AS ratio
+FROM (SELECT *, median(bp) OVER (PARTITION BY company, role_code, region) AS median FROM rp
+      WHERE company IS NOT NULL AND role_code IS NOT NULL AND region IS NOT NULL)"""
+
+_DEPS = ("dep_1", "dep_2", "dep_3", "dep_4", "dep_5", "dep_6")
+DEPARTMENT_DEPTH_SQL = "WITH vals AS (" + " UNION ALL ".join(
+    f"SELECT r.row_id, p.company, {i} AS lvl, "
+    f"CASE WHEN NOT {q.blank('r.' + d, q.BLANK_GENERAL)} THEN lower({q.strip('r.' + d)}) END AS v "
+    f"FROM survey_rows r LEFT JOIN survey_profiles p USING (submission_id)" for i, d in enumerate(_DEPS, 1)) + """),
+informative AS (SELECT company, lvl FROM vals GROUP BY company, lvl HAVING count(DISTINCT v) > 1),
+levels AS (SELECT company, count(*) AS n FROM informative GROUP BY company)
+SELECT v.row_id, CAST(coalesce(any_value(l.n), 0) AS INTEGER) AS company_levels,
+  CAST(count(DISTINCT CASE WHEN i.lvl IS NOT NULL THEN v.v END) AS INTEGER) AS row_depth
+FROM vals v
+LEFT JOIN informative i ON i.company IS NOT DISTINCT FROM v.company AND i.lvl = v.lvl
+LEFT JOIN levels l ON l.company IS NOT DISTINCT FROM v.company
+GROUP BY v.row_id"""
+
+MARKET_PAY_PERCENTILES_SQL = _WITH_PAY + """,
+st AS (SELECT role_code, grade_v AS grade, company, m.metric, m.value FROM rp,
+       LATERAL (SELECT 'bp' AS metric, bp AS value UNION ALL SELECT 'tc', tc) m
+       WHERE grade_v IS NOT NULL AND role_code IS NOT NULL AND m.value IS NOT NULL)
+SELECT role_code, grade, metric, count(DISTINCT company) AS n_companies, count(value) AS n_rows,
+  quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75
+FROM st GROUP BY role_code, grade, metric"""
+
+_BAND_UNPIVOT = " UNION ALL ".join(
+    f"SELECT grade, '{m}' AS metric, {m}_min AS lo, {m}_max AS hi FROM grade_bands" for m in BAND_METRICS)
+PAY_BAND_BREACHES_SQL = _WITH_PAY + f""",
+st AS (SELECT row_id, grade_v AS grade, m.metric, m.value FROM rp,
+       LATERAL (SELECT 'bp' AS metric, bp AS value UNION ALL SELECT 'tc', tc UNION ALL SELECT 'ttc', ttc
+                UNION ALL SELECT 'tdc', tdc UNION ALL SELECT 'ti', ti) m
+       WHERE m.value IS NOT NULL),
+b AS ({_BAND_UNPIVOT})
+SELECT row_id, st.metric, value, b.lo, b.hi,
+  CASE WHEN b.grade IS NULL THEN 'grade' ELSE 'band' END AS rule
+FROM st LEFT JOIN b ON b.grade = st.grade AND b.metric = st.metric
+WHERE b.grade IS NULL OR NOT ((b.lo IS NULL OR value > b.lo) AND (b.hi IS NULL OR value < b.hi))"""
+
+BAND_POSITION_SQL = _WITH_PAY + """
+SELECT row_id, grade_v AS grade, bp, CASE WHEN bp_max <> bp_min THEN (bp - bp_min) / (bp_max - bp_min) END AS position
+FROM rp JOIN grade_bands g ON g.grade = rp.grade_v
+WHERE bp IS NOT NULL AND bp_min IS NOT NULL AND bp_max IS NOT NULL"""

@@ -94,3 +94,39 @@ pay AS (
     CASE WHEN (i_s AND (i_tsti IS NULL OR i_tsti = 0)) OR (i_l AND (i_tlti IS NULL OR i_tlti = 0)) THEN NULL
          ELSE bp + bp * CASE WHEN i_s THEN i_tsti ELSE 0 END + bp * CASE WHEN i_l THEN i_tlti ELSE 0 END END AS ttdc
   FROM pay_bp)"""
+
+
+def code(x: str) -> str:
+    """Job code as compared everywhere: trimmed, upper-cased, blank is null."""
+    return f"(CASE WHEN NOT {blank(x, BLANK_NARROW)} THEN upper({strip(x)}) END)"
+
+
+def role(spec: str = "specialization_code", sub: str = "subfunction_code") -> str:
+    """The grading code: the specialization when filled, else the subfunction."""
+    return f"coalesce({code(spec)}, {code(sub)})"
+
+
+POSITION = ("company", "dep_1", "dep_2", "dep_3", "dep_4", "dep_5", "dep_6", "job_title")
+
+
+def same(left: str, right: str, cols=POSITION) -> str:
+    """Null-safe equality of ``cols`` between two aliases."""
+    return " AND ".join(f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in cols)
+
+
+def rows_with_company(columns: str = "r.*") -> str:
+    """Survey rows whose company is the workbook profile's company."""
+    return (f"SELECT {columns} EXCLUDE (company), p.company FROM survey_rows r "
+            f"LEFT JOIN survey_profiles p USING (submission_id)")
+
+
+def prior_match_cte() -> str:
+    """CTE ``hist_first``: per position key, last year's row with the smallest
+    row_id, taken only from each company's smallest prior submission."""
+    key = ", ".join(POSITION)
+    return f"""
+hist AS (
+  SELECT * FROM prior_rows
+  WHERE (lower(company), submission_id) IN (SELECT lower(company), min(submission_id) FROM prior_rows GROUP BY 1)),
+hist_first AS (
+  SELECT * FROM hist QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY row_id) = 1)"""

@@ -36,13 +36,34 @@ def small_folder() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(folder):
+def odd_folder() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables")
+    return path
+
+
+def duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SURVEY_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(folder):
+    con = duck_over(folder)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_folder):
+    con = duck_over(odd_folder)
     yield con
     con.close()
 

@@ -31,6 +31,8 @@ def with_pay_inputs(rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
     """Add parsed inputs: salary, fte, salary count, extras, eligibility and
     the new-hire mark. Column names start with ``in_``."""
     hire, _ = hire_date("hire_date")
+    # The date is parsed once into its own column; the new-hire test reads it twice.
+    rows = rows.withColumn("in_hire", hire)
     return rows.withColumns({
         "in_salary": parse_number("monthly_salary"),
         "in_fte": fte_value("fte"),
@@ -45,23 +47,31 @@ def with_pay_inputs(rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
         "in_l": is_yes("lti_eligible"),
         "in_s_known": yes_or_null("sti_eligible"),
         "in_l_known": yes_or_null("lti_eligible"),
-        "in_new": F.coalesce(is_new_hire(hire, "tenure", as_of), F.lit(False)),
+        "in_new": F.coalesce(is_new_hire(F.col("in_hire"), "tenure", as_of), F.lit(False)),
     })
 
 
+def is_paid() -> Column:
+    """A monthly salary that is present and non-zero."""
+    s = parse_number("monthly_salary")
+    return s.isNotNull() & (s != 0)
+
+
 def paid(rows: DataFrame) -> DataFrame:
     """Rows with a monthly salary that is present and non-zero."""
-    s = parse_number("monthly_salary")
-    return rows.where(s.isNotNull() & (s != 0))
+    return rows.where(is_paid())
 
 
-def with_pay_elements(rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF, keep_inputs: bool = False) -> DataFrame:
-    """Add the ten compensation elements to paid rows (others are dropped).
+def with_pay_elements(rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF, keep_inputs: bool = False,
+                      only_paid: bool = True) -> DataFrame:
+    """Add the ten compensation elements to paid rows.
 
-    Elements build on each other, so they are added in two projections; Catalyst
-    collapses them into one.
+    Unpaid rows are dropped, or with ``only_paid=False`` kept with null
+    elements, so a report over all rows needs no join back to them.
+    Elements build on each other, so they are added in a few projections;
+    Catalyst collapses them into one.
     """
-    df = with_pay_inputs(paid(rows), as_of)
+    df = with_pay_inputs(paid(rows) if only_paid else rows, as_of)
     sal, fte, n = F.col("in_salary"), F.col("in_fte"), F.col("in_n")
     ap = F.try_divide(sal, fte) * n
     bp = (ap + F.try_divide(F.coalesce(F.col("in_fixed"), F.lit(0.0)), fte)
@@ -70,6 +80,9 @@ def with_pay_elements(rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF, keep_inpu
     later = _elements_from_bp()
     df = df.withColumns({k: later[k] for k in ("vp", "ti", "tc", "ltip", "tltip", "tdc", "ttdc")})
     df = df.withColumns({"ttc": later["ttc"]})
+    if not only_paid:
+        df = df.withColumn("__paid", is_paid())
+        df = df.withColumns({e: F.when(F.col("__paid"), F.col(e)) for e in PAY_ELEMENTS}).drop("__paid")
     if not keep_inputs:
         df = df.drop(*[c for c in df.columns if c.startswith("in_")])
     return df

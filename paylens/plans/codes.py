@@ -12,7 +12,7 @@ from paylens.operators import corrections as K
 from paylens.operators.fields import grade_value
 from paylens.operators.history import CODES, companies_with_history, with_prior_match
 from paylens.operators.joins import null_safe_join
-from paylens.operators.pay import with_pay_elements
+from paylens.operators.pay import PAY_ELEMENTS, with_pay_elements
 from paylens.operators.peers import group_median
 from paylens.operators.ranking import rank_within
 from paylens.plans import sqltext as q
@@ -156,8 +156,7 @@ def with_median_class(rows: DataFrame) -> DataFrame:
     nulls are a value). Medians are exact and distributed; group numbers
     count groups by their first row within each (workbook, company).
     """
-    pay = with_pay_elements(rows.select("row_id", *[c for c in rows.columns if c != "row_id"])).select("row_id", "bp")
-    df = rows.join(pay, "row_id", "left")
+    df = with_pay_elements(rows, only_paid=False).drop(*[e for e in PAY_ELEMENTS if e != "bp"])
     med = group_median(df, MEDIAN_GROUP, "bp")
     firsts = df.groupBy(*MEDIAN_GROUP).agg(F.min("row_id").alias("__first"))
     numbered = rank_within(firsts, ["submission_id", "company"], ["__first"], rank_col="group_id")

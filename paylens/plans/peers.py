@@ -28,8 +28,7 @@ def rows_with_pay(spark: SparkSession, folder: str, profile_fields=("company",))
     """Every survey row with profile fields, its role code and (for paid rows) pay elements."""
     rows = read_table(spark, folder, "survey_rows")
     rows = with_profile(rows, read_table(spark, folder, "survey_profiles"), list(profile_fields))
-    pay = with_pay_elements(rows).select("row_id", "bp", "tc", "ttc", "tdc", "ti")
-    return rows.join(pay, "row_id", "left").withColumn("role_code", role_code_expr())
+    return with_pay_elements(rows, only_paid=False).withColumn("role_code", role_code_expr())
 
 
 def pay_per_head(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,12 +34,30 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A growing table written as one file with one row group is read by a
+    single task, and every row-level parse after it would run on one core. A
+    round-robin exchange then spreads the rows; filters and column pruning
+    still reach the scan below it. A large table already has many splits
+    and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table. Timestamps without a zone are taken as UTC instants."""
+    """Read one table. Timestamps without a zone are taken as UTC instants;
+    growing tables with too few splits are spread over the cores."""
     df = spark.read.parquet(table_path(folder, name))
     ntz = [f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp_ntz"]
     if ntz:
         df = df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
+    if name in GROWING_TABLES:
+        df = spread(df)
     return df
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +72,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+_PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``paylens`` importable in every Python worker, once per context.
+
+    Executor-side functions (fuzzy matching, vector scoring, text models) are
+    pickled by reference to this package. When the package is not installed
+    on the workers, it is zipped on the driver and added with ``addPyFile``,
+    which is what ``spark-submit --py-files`` does.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_paylens_shipped", False):
+        return
+    folder = tempfile.mkdtemp(prefix="paylens-lib-")
+    archive = os.path.join(folder, "paylens.zip")
+    root = os.path.dirname(_PACKAGE_DIR)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for here, _, files in os.walk(_PACKAGE_DIR):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(here, name)
+                    z.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
+    sc._paylens_shipped = True

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.session import ship_library
+
 # Tables that grow with the number of workbooks.
 GROWING_TABLES = ("survey_rows", "survey_profiles", "prior_rows", "code_fixes", "grade_fixes")
 # Small, fixed reference tables (catalogues, bands, regions).
@@ -52,6 +54,7 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table. Timestamps without a zone are taken as UTC instants;
     growing tables with too few splits are spread over the cores."""
+    ship_library(spark)
     df = spark.read.parquet(table_path(folder, name))
     ntz = [f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp_ntz"]
     if ntz:
@@ -76,6 +79,7 @@ class Tables:
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one table as a stream of its files (new files are picked up as they land)."""
+    ship_library(spark)
     schema = spark.read.parquet(table_path(folder, name)).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files:

@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 from paylens.functions.text import BLANK_GENERAL, is_blank, strip
 from paylens.plans import sqltext as q
 from paylens.sources.tables import read_table
-
-# Sheet names of the two workbook layouts: (employee sheet, company sheet).
-SHEETS = {"en": ("Salary Data", "General Information"), "ru": ("Данные", "Общая информация")}
-# Workbook extensions the intake reads.
-WORKBOOK_EXTENSIONS = ("xlsx", "xlsm", "xls")
+from paylens.sources.workbooks import SHEETS, WORKBOOK_EXTENSIONS
 # Company-sheet fields that must be filled, and the profile fields exported.
 REQUIRED_PROFILE_FIELDS = ("company", "sector", "origin", "headcount_band")
 PROFILE_FIELDS = ("sector", "origin", "headcount_band", "revenue_band")

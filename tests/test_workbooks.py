@@ -63,7 +63,7 @@ EN_EMPLOYEES = {(7, 1): "company", (7, 2): "job_title", (7, 3): "monthly_salary"
                 (9, 1): "Acme", (9, 2): "~Lead & Co", (9, 3): "200 000,5", (9, 4): "01.02.2020",
                 (11, 2): "Clerk"}
 EN_COMPANY = {(3, 4): "Acme", (4, 4): "Retail", (5, 4): "Local", (6, 4): "100-500", (11, 4): "hr@example.test"}
-RU_EMPLOYEES = {(7, 1): "Company", (7, 2): " JOB_TITLE ", (8, 1): "Бета", (8, 2): "Инженер"}
+RU_EMPLOYEES = {(7, 1): "Company", (7, 2): " JOB_TITLE\n", (8, 1): "Бета", (8, 2): "Инженер"}
 RU_COMPANY = {(3, 4): "Бета"}
 
 
@@ -146,3 +146,17 @@ def test_submissions_in_table_layout(spark, folder):
     prof = {r.file_name: r for r in profiles.collect()}
     assert set(prof) == {"acme.xlsx", "beta.XLSM"} and prof["acme.xlsx"].received_at is not None
     assert {_name(r.path) for r in bad.collect()} == {"old.xls", "broken.xlsx"}
+
+
+def test_missing_headers(cells):
+    cols = ["company", "job_title", "monthly_salary", "hire_date"]
+    got = {(_name(r.path), r.column) for r in W.missing_headers(cells, cols).collect()}
+    assert got == {("beta.XLSM", "monthly_salary"), ("beta.XLSM", "hire_date")}
+
+
+def test_header_mapping_with_line_breaks(cells):
+    headers = {" COMPANY\n": "company", "Job_Title": "job_title"}
+    rows = {(_name(r.path), r.sheet_row): (r.company, r.job_title)
+            for r in W.employee_rows(cells, ["company", "job_title"], headers).collect()}
+    assert rows[("acme.xlsx", 8)] == ("Acme", "Analyst")
+    assert rows[("beta.XLSM", 8)] == ("Бета", "Инженер")

@@ -3,6 +3,7 @@
 import difflib
 
 import pyarrow.parquet as pq
+import pytest
 
 from paylens.functions.fuzzy import close_match
 from paylens.operators import vocab as V
@@ -75,3 +76,41 @@ def test_role_type_matches_per_row_python(spark, folder):
         label = V.role_label(raw)
         want = (None, True) if blank else ((label, True) if label else (raw.strip().lower(), False))
         assert got[rid] == want, (rid, raw)
+
+
+_BLANK = ("", "nan", "none", "null", "n/a", "na", "-", "--")
+
+
+def _expected(raw, label_of, keep_unmatched: bool, raises: bool):
+    if raw is None or raw.strip().lower() in _BLANK:
+        return None, True
+    label = label_of(raw)
+    if label is not None:
+        return label, True
+    return (raw.strip().lower() if keep_unmatched else None), not raises
+
+
+@pytest.mark.parametrize("which", ["regular", "odd"])
+@pytest.mark.parametrize("name,col,label_of,keep,raises", [
+    ("performance_normalization", "performance", V.performance_label, False, False),
+    ("gender_normalization", "gender", V.gender_label, False, False),
+])
+def test_answers_match_per_row_python(spark, folder, odd_folder, which, name, col, label_of, keep, raises):
+    path = folder if which == "regular" else odd_folder
+    got = {r.row_id: (r[col], r.ok) for r in getattr(vocab, name)(spark, path).collect()}
+    t = pq.read_table(f"{path}/survey_rows.parquet", columns=["row_id", col]).to_pydict()
+    assert len(got) == len(t["row_id"])
+    for rid, raw in zip(t["row_id"], t[col]):
+        assert got[rid] == _expected(raw, label_of, keep, raises), (rid, raw)
+
+
+@pytest.mark.parametrize("which", ["regular", "odd"])
+def test_lti_types_match_per_row_python(spark, folder, odd_folder, which):
+    path = folder if which == "regular" else odd_folder
+    got = {(r.row_id, r.grant): (r.lti_type, r.ok) for r in vocab.lti_type_normalization(spark, path).collect()}
+    cols = ["row_id", "lti_type_1", "lti_type_2", "lti_type_3"]
+    t = pq.read_table(f"{path}/survey_rows.parquet", columns=cols).to_pydict()
+    assert len(got) == 3 * len(t["row_id"])
+    for i in (1, 2, 3):
+        for rid, raw in zip(t["row_id"], t[f"lti_type_{i}"]):
+            assert got[(rid, i)] == _expected(raw, V.lti_type_label, True, True), (rid, i, raw)

@@ -144,22 +144,24 @@ def employee_id_repair(spark: SparkSession, folder: str) -> DataFrame:
 def repair_employee_ids(rows: DataFrame, scope: str = "submission_id") -> DataFrame:
     """Add ``original``, ``employee_id`` (long) and ``replaced`` to ``rows``.
 
-    Everything is aggregation or a distributed rank, so a workbook with a
-    third of all rows is still spread over the cluster.
+    The repair is worked out on a narrow (scope, row_id, id) projection and
+    joined back to the full rows once. Everything is aggregation or a
+    distributed rank, so a workbook with a third of all rows is still spread
+    over the cluster.
     """
     text = F.regexp_replace(F.col("employee_id"), r"(?U)^\s+|\s+$", "")
     digits = F.regexp_extract(text, r"^([0-9]+)(\.0)?$", 1)
-    df = rows.withColumns({"original": F.col("employee_id"),
-                           "__id": F.when(digits != "", digits.try_cast("long"))})
-    first_use = df.where(F.col("__id").isNotNull()).groupBy(scope, "__id").agg(F.min("row_id").alias("__first"))
-    df = df.join(first_use, [scope, "__id"], "left")
-    df = df.withColumn("replaced", F.col("__first").isNull() | (F.col("__first") != F.col("row_id")))
-    top = df.where(~F.col("replaced")).groupBy(scope).agg(F.max("__id").alias("__top"))
-    bad = rank_within(df.where(F.col("replaced")).select(scope, "row_id"), [scope], ["row_id"], rank_col="__k")
-    df = df.join(bad, [scope, "row_id"], "left").join(top, scope, "left")
-    new_id = F.coalesce(F.col("__top"), F.lit(0)) + F.col("__k")
-    df = df.withColumn("employee_id", F.when(F.col("replaced"), new_id).otherwise(F.col("__id")))
-    return df.drop("__id", "__first", "__top", "__k")
+    ids = rows.select(scope, "row_id", F.when(digits != "", digits.try_cast("long")).alias("__id"))
+    first_use = ids.where(F.col("__id").isNotNull()).groupBy(scope, "__id").agg(F.min("row_id").alias("__first"))
+    ids = ids.join(first_use, [scope, "__id"], "left")
+    ids = ids.withColumn("replaced", F.col("__first").isNull() | (F.col("__first") != F.col("row_id")))
+    top = ids.where(~F.col("replaced")).groupBy(scope).agg(F.max("__id").alias("__top"))
+    bad = rank_within(ids.where(F.col("replaced")).select(scope, "row_id"), [scope], ["row_id"], rank_col="__k")
+    fixed = ids.join(bad, [scope, "row_id"], "left").join(top, scope, "left")
+    new_id = F.when(F.col("replaced"), F.coalesce(F.col("__top"), F.lit(0)) + F.col("__k")).otherwise(F.col("__id"))
+    fixed = fixed.select(scope, "row_id", "replaced", new_id.alias("__new_id"))
+    out = rows.withColumn("original", F.col("employee_id")).join(fixed, [scope, "row_id"], "left")
+    return out.withColumn("employee_id", F.col("__new_id")).drop("__new_id")
 
 
 def region_allowance_check(spark: SparkSession, folder: str) -> DataFrame:

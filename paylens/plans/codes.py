@@ -17,6 +17,7 @@ from paylens.operators.peers import group_median
 from paylens.operators.ranking import rank_within
 from paylens.plans import sqltext as q
 from paylens.plans.profiles import with_profile
+from paylens.session import cut_lineage
 from paylens.sources.tables import DEPARTMENTS, POSITION_KEY, read_table
 
 OLD_CODES = {"function_code": "old_function", "subfunction_code": "old_subfunction",
@@ -157,11 +158,16 @@ def with_median_class(rows: DataFrame) -> DataFrame:
     count groups by their first row within each (workbook, company).
     """
     df = with_pay_elements(rows, only_paid=False).drop(*[e for e in PAY_ELEMENTS if e != "bp"])
-    med = group_median(df, MEDIAN_GROUP, "bp")
-    firsts = df.groupBy(*MEDIAN_GROUP).agg(F.min("row_id").alias("__first"))
+    # Sizes, medians and first rows each pass over the pay values; they read
+    # one narrow written copy, so the pay text is not parsed again for each.
+    keyed = cut_lineage(df.select("row_id", *MEDIAN_GROUP, "bp"))
+    med = group_median(keyed, MEDIAN_GROUP, "bp")
+    firsts = keyed.groupBy(*MEDIAN_GROUP).agg(F.min("row_id").alias("__first"))
     numbered = rank_within(firsts, ["submission_id", "company"], ["__first"], rank_col="group_id")
-    df = null_safe_join(df, med, MEDIAN_GROUP, "left", prefix="__m_")
-    df = null_safe_join(df, numbered.drop("__first"), MEDIAN_GROUP, "left", prefix="__g_")
+    # Both per-group tables have one row per group: combine them first so the
+    # rows are joined once.
+    per_group = null_safe_join(numbered.drop("__first"), med, MEDIAN_GROUP, "left", prefix="__m_")
+    df = null_safe_join(df, per_group, MEDIAN_GROUP, "left", prefix="__g_")
     ratio = F.try_divide(F.col("bp"), F.col("median"))
     cls = F.when(ratio >= MEDIAN_HIGH, "More").when(ratio <= MEDIAN_LOW, "Less").otherwise("Average")
     return df.withColumns({"class": cls, "group_id": F.col("group_id").cast("int")})

@@ -14,6 +14,7 @@ from paylens.operators.ranking import exact_percentiles
 from paylens.operators.fields import grade_value
 from paylens.plans import sqltext as q
 from paylens.plans.profiles import with_profile
+from paylens.session import cut_lineage
 from paylens.sources.tables import DEPARTMENTS, read_table
 
 # Metrics checked against grade bands, with their band columns.
@@ -33,7 +34,8 @@ def rows_with_pay(spark: SparkSession, folder: str, profile_fields=("company",))
 
 def pay_per_head(spark: SparkSession, folder: str) -> DataFrame:
     """Base pay per titled head by (company, region) and by (company, role code, region)."""
-    df = rows_with_pay(spark, folder)
+    # Both levels aggregate the same narrow written copy of the pay values.
+    df = cut_lineage(rows_with_pay(spark, folder).select("company", "region", "role_code", "job_title", "bp"))
     titled = F.count_if(F.col("job_title").isNotNull())
 
     def level(name: str, keys: list[str]) -> DataFrame:
@@ -49,6 +51,8 @@ def pay_per_head(spark: SparkSession, folder: str) -> DataFrame:
 def payroll_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's share of the company's base pay in their region."""
     df = rows_with_pay(spark, folder).where(F.col("company").isNotNull() & F.col("region").isNotNull())
+    # Totals and shares read one narrow written copy of the pay values.
+    df = cut_lineage(df.select("row_id", "company", "region", "bp"))
     totals = df.groupBy("company", "region").agg(F.sum("bp").alias("total"))
     out = df.join(totals, ["company", "region"])
     share = F.when(F.col("total") != 0, F.try_divide(F.col("bp"), F.col("total")))
@@ -68,6 +72,8 @@ def compa_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Base pay over the median base pay of the same company, role code and region."""
     keys = ["company", "role_code", "region"]
     df = rows_with_pay(spark, folder).where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys)))
+    # Group sizes, medians and the rows all read one narrow written copy.
+    df = cut_lineage(df.select("row_id", *keys, "bp"))
     med = group_median(df, keys, "bp")
     out = df.join(med, keys, "left")
     ratio = F.when(F.col("median") != 0, F.try_divide(F.col("bp"), F.col("median")))
@@ -121,6 +127,8 @@ def market_pay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     df = rows_with_pay(spark, folder).withColumn("grade", grade_value("grade"))
     df = df.where(F.col("grade").isNotNull() & F.col("role_code").isNotNull())
     stacked = long_metrics(df, ["role_code", "grade", "company"], ["bp", "tc"]).where(F.col("value").isNotNull())
+    # Percentiles and company counts read one narrow written copy of the values.
+    stacked = cut_lineage(stacked)
     keys = ["role_code", "grade", "metric"]
     pct = exact_percentiles(stacked, keys, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, count_col="n_rows")
     companies = stacked.select(*keys, "company").where(F.col("company").isNotNull()).distinct() \

@@ -64,6 +64,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
+def combine_tables(frames: list[DataFrame]) -> DataFrame:
+    """Stack tables from several submissions or stages, aligned by column
+    name; a column missing from one of them is null there. Rows are kept as
+    they are (a union, not a distinct)."""
+    if not frames:
+        raise ValueError("no tables to combine")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 class Tables:
     """Lazy access to all tables of one folder: ``Tables(spark, folder).survey_rows``."""
 

@@ -160,3 +160,11 @@ def test_header_mapping_with_line_breaks(cells):
             for r in W.employee_rows(cells, ["company", "job_title"], headers).collect()}
     assert rows[("acme.xlsx", 8)] == ("Acme", "Analyst")
     assert rows[("beta.XLSM", 8)] == ("Бета", "Инженер")
+
+
+def test_combine_tables_aligns_by_name(spark):
+    from paylens.sources.tables import combine_tables
+    a = spark.createDataFrame([(1, "x", "1.0")], "row_id long, job_title string, fte string")
+    b = spark.createDataFrame([("y", 2), ("y", 2)], "job_title string, row_id long")
+    got = sorted(tuple(r) for r in combine_tables([a, b]).select("row_id", "job_title", "fte").collect())
+    assert got == [(1, "x", "1.0"), (2, "y", None), (2, "y", None)]

@@ -168,3 +168,12 @@ def test_combine_tables_aligns_by_name(spark):
     b = spark.createDataFrame([("y", 2), ("y", 2)], "job_title string, row_id long")
     got = sorted(tuple(r) for r in combine_tables([a, b]).select("row_id", "job_title", "fte").collect())
     assert got == [(1, "x", "1.0"), (2, "y", None), (2, "y", None)]
+
+
+def test_employee_rows_by_position(cells):
+    cols = ["company", "job_title"]
+    rows = {(_name(r.path), r.sheet_row): (r.company, r.job_title)
+            for r in W.employee_rows(cells, cols, by_position=True).collect()}
+    assert rows[("acme.xlsx", 8)] == ("Acme", "Analyst")
+    assert rows[("acme.xlsx", 9)] == ("Acme", "Lead & Co")
+    assert rows[("beta.XLSM", 8)] == ("Бета", "Инженер")

@@ -204,12 +204,13 @@ def company_error_report(spark: SparkSession, folder: str) -> DataFrame:
     rows = _rows(spark, folder).select("row_id", "submission_id", "region", *ERROR_REPORT_CHECKS[:-1], "region_allowance")
     regions = bounded_broadcast(read_table(spark, folder, "region_list"))
     df = row_check_failures(rows, regions)
-    counts = df.groupBy("submission_id").agg(F.count_if(F.size("failed") > 0).alias("failing_rows"))
-    cols = (df.select("submission_id", F.explode("failed").alias("column")).distinct()
-            .groupBy("submission_id").agg(F.array_sort(F.collect_list("column")).alias("columns")))
-    out = counts.join(cols, "submission_id", "left")
-    return out.select("submission_id", "failing_rows",
-                      F.coalesce(F.col("columns"), F.array().cast("array<string>")).alias("columns"),
+    # One aggregation: the row count and, per checked column, whether any row
+    # fails it. The set of columns is fixed, so nothing grows with the rows.
+    anyfail = {c: F.max(F.array_contains("failed", c)).alias(f"__any_{c}") for c in ERROR_REPORT_CHECKS}
+    out = df.groupBy("submission_id").agg(F.count_if(F.size("failed") > 0).alias("failing_rows"), *anyfail.values())
+    columns = F.array_sort(F.array_compact(F.array(*[F.when(F.col(f"__any_{c}"), F.lit(c))
+                                                     for c in ERROR_REPORT_CHECKS])))
+    return out.select("submission_id", "failing_rows", columns.alias("columns"),
                       (F.col("failing_rows") == 0).alias("clean"))
 
 

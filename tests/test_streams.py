@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paylens.plans import profiles, streams
@@ -17,11 +18,18 @@ SELECT CAST(received_at AS DATE) AS day, count(*) AS workbooks, coalesce(sum(n),
 FROM p LEFT JOIN c USING (submission_id) GROUP BY ALL"""
 
 
-def test_late_arrivals(spark, folder, duck):
-    assert_same_rows(streams.late_arrivals_stream(spark, folder), duck, LATE_SQL)
+@pytest.fixture(params=["regular", "odd"])
+def tables(request, folder, duck, odd_folder, duck_odd):
+    return (folder, duck) if request.param == "regular" else (odd_folder, duck_odd)
 
 
-def test_upsert_keeps_latest_submission_rows(spark, folder):
+def test_late_arrivals(spark, tables):
+    path, con = tables
+    assert_same_rows(streams.late_arrivals_stream(spark, path), con, LATE_SQL)
+
+
+def test_upsert_keeps_latest_submission_rows(spark, tables):
+    folder, _ = tables
     got = streams.streaming_intake_upsert(spark, folder)
     latest = profiles.latest_submission_per_company(spark, folder).select("submission_id", "company")
     rows = read_table(spark, folder, "survey_rows").select("row_id", "submission_id")

@@ -17,3 +17,10 @@ def test_matches_reference_sql(spark, folder, duck, name):
     query = getattr(checks, name)
     sql = getattr(checks, name.upper() + "_SQL")
     assert_same_rows(query(spark, folder), duck, sql)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, odd_folder, duck_odd, name):
+    query = getattr(checks, name)
+    sql = getattr(checks, name.upper() + "_SQL")
+    assert_same_rows(query(spark, odd_folder), duck_odd, sql)

@@ -95,11 +95,13 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(words.hashes, at, at + size), at
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each has about ``limit`` bytes of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES,
+           row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each has about ``limit`` bytes of text, one row at least;
+    each row counts ``row_bytes`` besides its text."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(size, dtype=np.int64) // limit
+        part = np.cumsum(size + row_bytes, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:

@@ -6,9 +6,11 @@ documents see the same darts where their regions overlap. Each dart belongs to o
 coordinate; the earliest per coordinate is a weighted minhash. Heavier documents need less
 time, so a signature costs about as much as reading the text.
 
-Signatures are cut into bands. Documents that share a band are compared by exact weighted Jaccard similarity,
-but not all with all: in each bucket one hub, the document that shares most bands with others, is compared with the
-rest, which links nearly all true copies. Pairs that are still in different groups are compared afterwards.
+Signatures are cut into bands. Documents that share a band are compared by exact weighted
+Jaccard similarity, but not all with all: in each bucket a hub, the document that shares most
+bands with others, is compared with the rest, which links nearly all true copies. Then the
+pairs of a bucket that are still in different groups are compared. Where these are
+many (a crowd of copies with many stragglers), further hubs are taken until one links nothing new.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from paylens.session import ship_library
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
+# A bucket with more unsettled pairs per document than this takes another hub.
+PAIRS_PER_MEMBER = 50
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0xA24BAED4963EE407)
 
@@ -143,32 +147,46 @@ def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8) -> Da
     popular = members.groupBy("node").agg(F.sum("size").alias("weight"))
     members = written(members.join(popular, "node").select("band", "node", "weight"), os.path.join(folder, "weighted"))
 
-    links, roots, step = None, None, 0
+    def with_roots(m: DataFrame, roots: DataFrame | None) -> DataFrame:
+        """Members with the group they are in so far, without buckets that hold one group only."""
+        m = m.select("band", "node", "weight")
+        m = (m.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")) if roots is not None
+             else m.withColumn("root", F.col("node")))
+        several = m.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("band")
+        return m.join(several, "band")
+
+    links = roots = rest = None
+    crowded, step = members.withColumn("root", F.col("node")), 0
     while True:
         step += 1
         place = os.path.join(folder, f"round{step}")
-        hubs = members.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub")).select("band", F.col("hub.node").alias("hub"))
-        hung = members.join(hubs, "band")
-        found = _verified(hung.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")), nodes, d, similarity, place)
+        hubs = (crowded.groupBy("band").agg(F.max(F.struct("weight", "node", "root")).alias("hub"))
+                .select("band", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root")))
+        hung = crowded.join(hubs, "band")
+        found = _verified(hung.filter("root != hub_root").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")),
+                          nodes, d, similarity, place)
+        if found.isEmpty():
+            break
         links = found if links is None else links.union(found)
         roots = written(components(links, os.path.join(place, "components")), os.path.join(place, "roots"))
-
-        # Pairs with a hub are settled. What is left are buckets with members of several groups.
-        left = hung.filter("node != hub").select("band", "node", "weight").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed_bands = left.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("band")
-        members = written(left.join(mixed_bands, "band"), os.path.join(place, "left"))
-        per_root = members.groupBy("band", "root").agg(F.count("*").alias("n"))
-        per_band = per_root.groupBy("band").agg(((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.pow("n", F.lit(2)))) / 2).alias("pairs"), F.sum("n").alias("n"))
-        n_pairs, n_members = per_band.agg(F.sum("pairs"), F.sum("n")).first()
-        if not n_pairs:
-            break
-        if n_pairs <= 4 * n_members:
-            other = members.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-            pairs = members.join(other, "band").filter("root < root_b").select(F.col("node").alias("a"), "b")
-            found = _verified(pairs, nodes, d, similarity, os.path.join(place, "rest"))
-            roots = components(links.union(found), os.path.join(place, "rest", "components"))
+        left = written(with_roots(hung.filter("node != hub"), roots), os.path.join(place, "left"))
+        sizes = left.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+            ((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.pow("n", F.lit(2)))) / 2 > PAIRS_PER_MEMBER * F.sum("n")).alias("crowded"))
+        left = written(left.join(sizes, "band"), os.path.join(place, "sized"))
+        few = left.filter("not crowded").drop("crowded")
+        rest = few if rest is None else rest.unionByName(few)
+        crowded = left.filter("crowded").drop("crowded")
+        if crowded.isEmpty():
             break
-        members = members.select("band", "node", "weight")
+    if rest is not None:
+        rest = written(with_roots(rest, roots), os.path.join(folder, "rest", "members"))
+        other = rest.select("band", F.col("node").alias("other"), F.col("root").alias("other_root"))
+        pairs = (rest.join(other, (rest["band"] == other["band"]) & (rest["root"] < other["other_root"]))
+                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
+        links = links.union(_verified(pairs, nodes, d, similarity, os.path.join(folder, "rest")))
+        roots = components(links, os.path.join(folder, "rest", "components"))
+    if roots is None:
+        roots = nodes.select("node", F.col("node").alias("root")).limit(0)
 
     grouped = nodes.select("node", "text_key", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = written(grouped, os.path.join(folder, "grouped"))

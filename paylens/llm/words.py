@@ -73,16 +73,22 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Words:
-    data, offsets = text_buffer(column)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and the index of each text's first word."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_IS_SPACE[data]
     breaks = np.zeros(len(data) + 1, bool)
     breaks[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def words_of(column: pa.Array, lower: bool = False) -> Words:
+    data, offsets = text_buffer(column)
+    starts, ends, first = word_spans(data, offsets)
     values = (_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
-    return Words(span_hashes(values, starts, ends), starts, ends, np.searchsorted(starts, offsets))
+    return Words(span_hashes(values, starts, ends), starts, ends, first)
 
 
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,8 +19,8 @@ SLICE_BYTES = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -87,7 +87,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def words_of(column: pa.Array, lower: bool = False) -> Words:
     data, offsets = text_buffer(column)
     starts, ends, first = word_spans(data, offsets)
-    values = (_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
+    values = (LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
     return Words(span_hashes(values, starts, ends), starts, ends, first)
 
 

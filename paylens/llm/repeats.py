@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import compress
 
 import numpy as np
@@ -27,8 +27,6 @@ from paylens.session import ship_library
 CHUNK_BYTES = 16_000_000
 BLOCK_INPUT_BYTES = 6_000_000
 
-_KEYS = [("doc_id", pa.int64()), ("text_key", pa.int64())]
-
 
 def _blocks_of(hashes: np.ndarray, n_blocks: int) -> np.ndarray:
     return (hashes >> np.uint64(40)) % np.uint64(n_blocks)
@@ -149,7 +147,8 @@ def _cut(n_blocks: int, size: int, with_text: bool):
     return run
 
 
-def remove_repeats(docs: DataFrame, size: int = 20, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 20, with_text: bool = True,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Remove each word covered by a window of ``size`` words that also starts earlier.
 
     Windows are judged on the input, whatever else is removed. Returns doc_id, n_words,
@@ -158,20 +157,21 @@ def remove_repeats(docs: DataFrame, size: int = 20, with_text: bool = True) -> D
 
     Null texts have no words, null ids come first. Rows that repeat both id and text
     count as one document and get the same result; rows that share an id only are taken in
-    an arbitrary but fixed order. Other columns are ignored.
+    an arbitrary but fixed order. The columns ``keep`` are returned too, others are ignored.
     """
     ship_library(docs.sparkSession)
     n_blocks = 1 + estimated_bytes(docs) // BLOCK_INPUT_BYTES
     least = F.lit(-(1 << 63))
-    d = docs.select(F.col("doc_id").alias("own_id"), "text").select(
-        "own_id", F.coalesce("own_id", least).cast("long").alias("doc_id"),
+    d = docs.select(F.col("doc_id").alias("own_id"), "text", *keep).select(
+        "own_id", *keep, F.coalesce("own_id", least).cast("long").alias("doc_id"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
     index = d.select("doc_id", "text_key", "text").mapInArrow(
         _index_rows(n_blocks, size), "block int, hashes binary, ids binary, keys binary, counts binary")
     marks = (index.groupBy("block").applyInArrow(_later_copies, "doc_id long, text_key long, marks binary")
              .groupBy("doc_id", "text_key").agg(F.collect_list("marks").alias("marks")))
-    schema = "own_id long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * with_text
-    found = d.join(marks, ["doc_id", "text_key"], "left").select("own_id", "text", "marks")
+    kept = "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in keep)
+    schema = f"own_id long{kept}, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * with_text
+    found = d.join(marks, ["doc_id", "text_key"], "left").select("own_id", *keep, "text", "marks")
     return found.mapInArrow(_cut(n_blocks, size, with_text), schema).withColumnRenamed("own_id", "doc_id")
 
 

@@ -10,13 +10,14 @@ is read from the text's function words.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from paylens.llm.words import LOWER, slices, span_hashes, text_buffer, words_of
 from paylens.session import ship_library
@@ -176,8 +177,7 @@ def _scored(model: Model):
             t = model.thresholds[language]
             score = np.where(p < t, DECISION * p / t, DECISION + (1 - DECISION) * (p - t) / (1 - t))
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in batch.schema.names if c != "text"], pa.array(np.clip(score, 0.0, 1.0).astype(float))],
-                names=[*[c for c in batch.schema.names if c != "text"], "score"])
+                [*batch.columns, pa.array(np.clip(score, 0.0, 1.0).astype(float))], names=[*batch.schema.names, "score"])
     return run
 
 
@@ -201,14 +201,15 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, per_class: int = 3000, ma
     return train(text.chunk(0) if isinstance(text, pa.ChunkedArray) else text, sample.column("toxic").to_numpy().astype(np.int64))
 
 
-def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id and score of each row: 0 to 1, toxic from ``DECISION`` on.
+def toxicity_scores(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+    """The columns ``keep`` (with the text) and score of each row: 0 to 1, toxic from ``DECISION`` on.
 
     Only the text counts. Null and blank texts get the score of a text without any
     sign of toxicity; repeated rows and null ids are scored like any other.
     """
     ship_library(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(_scored(model), "doc_id long, score double")
+    rows = docs.select(*keep)
+    return rows.mapInArrow(_scored(model), StructType([*rows.schema.fields, StructField("score", DoubleType())]))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ that a column costs a few array operations instead of a Python step per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -54,13 +54,21 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each span."""
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes ``values[start:end]`` for arrays of starts and ends."""
     power, inverse = _grown(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:len(values)], dtype=np.uint64, out=total[1:])
-    h = (total[ends] - total[starts]) * inverse[starts]
-    return mixed(h + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        h = (total[ends] - total[starts]) * inverse[starts]
+        return mixed(h + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    return hashes
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of ``values[start:end]`` for each span."""
+    return span_hasher(values)(starts, ends)
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

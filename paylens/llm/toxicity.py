@@ -97,7 +97,9 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
     rest starts at random.
     """
     rng = np.random.default_rng(seed)
-    rows, first, language = features(texts)
+    parts = [features(b.column("text")) for b in slices([pa.record_batch([texts], names=["text"])], "text", 1_000_000)]
+    rows, language = (np.concatenate([x[k] for x in parts]) for k in (0, 2))
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(x[1]) for x in parts]))])
     n = len(labels)
     doc = np.repeat(np.arange(n), np.diff(first))
     seen = np.zeros((2, BUCKETS))
@@ -150,7 +152,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
                             np.subtract.at(embedding, r[place, part], step * 10 * change)
 
     model = Model(embedding, filters, bias, weights, float(intercept), np.full(len(FUNCTION_WORDS) + 1, 0.5))
-    p = _probabilities(model, rows, first)
+    p = np.concatenate([_probabilities(model, rows[first[i]:first[min(i + 200, n)]], first[i:i + 201] - first[i]) for i in range(0, n, 200)])
     overall = _best_threshold(p[~fit], labels[~fit], 0.5)
     thresholds = [_best_threshold(p[(language == k) & ~fit], labels[(language == k) & ~fit], overall)
                   for k in range(len(FUNCTION_WORDS) + 1)]

@@ -21,14 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.store import new_folder, written
+from paylens.llm.store import blocks_for, new_folder, written
 from paylens.llm.toxicity import held_out
 from paylens.llm.words import mixed, slices, words_of
-from paylens.operators.joins import estimated_bytes
 from paylens.session import ship_library
 
 MIN_COUNT = 2
-BLOCK_INPUT_BYTES = 8_000_000
+BLOCK_BYTES = 12_000_000
 CHUNK_WORDS = 3_000_000
 
 END = np.uint64(1)  # the hash that stands for the end of a text
@@ -219,7 +218,7 @@ def _lower_arrays(folder: str):
 def train(docs: DataFrame, folder: str) -> LanguageModel:
     """Count the model over all texts of ``docs`` and write its arrays to ``folder``, which all machines must have mounted."""
     ship_library(docs.sparkSession)
-    n_blocks = int(1 + estimated_bytes(docs) // BLOCK_INPUT_BYTES)
+    n_blocks = blocks_for(docs, BLOCK_BYTES)
     model = LanguageModel(folder, n_blocks)
     os.makedirs(_local(folder), exist_ok=True)
     texts = docs.select("text")

@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.store import blocks_for
 from paylens.llm.words import slices, text_buffer, window_hashes, words_of
-from paylens.operators.joins import estimated_bytes
 from paylens.session import ship_library
 
-# Text whose windows travel together, and compressed input per index block. There are at least
+# Text whose windows travel together, and text per index block. There are at least
 # MIN_BLOCKS, so that a small input keeps many tasks busy too.
 CHUNK_BYTES = 16_000_000
-BLOCK_INPUT_BYTES = 6_000_000
+BLOCK_BYTES = 12_000_000
 MIN_BLOCKS = 64
 
 
@@ -162,7 +162,7 @@ def remove_repeats(docs: DataFrame, size: int = 20, with_text: bool = True,
     an arbitrary but fixed order. The columns ``keep`` are returned too, others are ignored.
     """
     ship_library(docs.sparkSession)
-    n_blocks = max(MIN_BLOCKS, estimated_bytes(docs) // BLOCK_INPUT_BYTES)
+    n_blocks = blocks_for(docs, BLOCK_BYTES, MIN_BLOCKS)
     least = F.lit(-(1 << 63))
     d = docs.select(F.col("doc_id").alias("own_id"), "text", *keep).select(
         "own_id", *keep, F.coalesce("own_id", least).cast("long").alias("doc_id"),

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.session import checkpoint_dir
 
@@ -20,3 +21,9 @@ def written(df: DataFrame, path: str) -> DataFrame:
     its work nor depend on the executors that did it."""
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def blocks_for(docs: DataFrame, block_bytes: int, least: int = 1) -> int:
+    """How many blocks of about ``block_bytes`` the texts of ``docs`` make, ``least`` or more."""
+    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(least, 1 + total // block_bytes)

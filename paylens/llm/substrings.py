@@ -19,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.store import new_folder, written
+from paylens.llm.store import blocks_for, new_folder, written
 from paylens.llm.words import slices, span_hasher, text_buffer
-from paylens.operators.joins import estimated_bytes
 from paylens.session import ship_library
 
 SIZE, REACH, GRAM = 400, 128, 16
-BLOCK_INPUT_BYTES = 8_000_000
+BLOCK_BYTES = 12_000_000
 MIN_BLOCKS = 64
 CHUNK_ENTRIES = 1_000_000
 SLICE = 1_000_000
@@ -239,7 +238,7 @@ def remove_repeated_bytes(docs: DataFrame, folder: str) -> DataFrame:
     Null texts are empty; repeated rows are copies of each other; other columns are ignored.
     """
     ship_library(docs.sparkSession)
-    n_blocks = max(MIN_BLOCKS, estimated_bytes(docs) // BLOCK_INPUT_BYTES)
+    n_blocks = blocks_for(docs, BLOCK_BYTES, MIN_BLOCKS)
     d = docs.select(F.col("doc_id").alias("own_id"), "text").select(
         "own_id", F.coalesce("own_id", F.lit(-(1 << 63))).cast("long").alias("doc_id"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")

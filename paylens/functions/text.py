@@ -77,7 +77,7 @@ def clean_title(c: str | Column) -> Column:
     letters, digits and white space turned into a space, spaces collapsed and
     trimmed. Null gives the empty string."""
     lowered = F.lower(F.coalesce(col_of(c), F.lit("")))
-    spaced = F.regexp_replace(lowered, r"[^a-zа-яё0-9\s]", " ")
+    spaced = F.regexp_replace(lowered, r"[^\p{IsLatin}\p{IsCyrillic}0-9\s]", " ")
     return strip(F.regexp_replace(spaced, r"(?U)\s+", " "))
 
 

@@ -115,10 +115,12 @@ POSITION_FIELDS = ("company",) + DEPARTMENTS + ("job_title",)
 
 def approx_distinct_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and approximately distinct positions per submission (HyperLogLog++, ~1% error)."""
+    # The sketch skips nulls inside a struct, so each field says whether it is there.
+    position = F.struct(*POSITION_FIELDS, *[F.col(c).isNull().alias(f"no_{c}") for c in POSITION_FIELDS])
     rows = read_table(spark, folder, "survey_rows")
     return rows.groupBy("submission_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.greatest(F.lit(1), F.approx_count_distinct(F.struct(*POSITION_FIELDS), DISTINCT_RSD)).cast("long")
+        F.greatest(F.lit(1), F.approx_count_distinct(position, DISTINCT_RSD)).cast("long")
         .alias("distinct_positions"))
 
 

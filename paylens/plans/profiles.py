@@ -13,7 +13,7 @@ from paylens.sources.workbooks import SHEETS, WORKBOOK_EXTENSIONS
 REQUIRED_PROFILE_FIELDS = ("company", "sector", "origin", "headcount_band")
 PROFILE_FIELDS = ("sector", "origin", "headcount_band", "revenue_band")
 # A company name may hold only these characters.
-COMPANY_NAME_PATTERN = r"^[A-Za-z0-9_]*$"
+COMPANY_NAME_PATTERN = r"^[A-Za-z0-9_]*\z"
 
 
 def profile_columns(profiles: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.session import ship_library
+from paylens.session import is_folder, ship_library
 
 # Tables that grow with the number of workbooks.
 GROWING_TABLES = ("survey_rows", "survey_profiles", "prior_rows", "code_fixes", "grade_fixes")
@@ -90,10 +90,18 @@ class Tables:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one table as a stream of its files (new files are picked up as they land)."""
+    """Read one table as a stream of its files (new files are picked up as they land).
+
+    A table stored as a folder is watched itself; a table of one file is watched by its name.
+    """
     ship_library(spark)
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if is_folder(spark, path):
+        folder = path
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.parquet(folder)

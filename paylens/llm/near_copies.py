@@ -8,9 +8,10 @@ time, so a signature costs about as much as reading the text.
 
 Signatures are cut into bands. Documents that share a band are compared by exact weighted
 Jaccard similarity, but not all with all: in each bucket a hub, the document that shares most
-bands with others, is compared with the rest, which links nearly all true copies. Then the
-pairs of a bucket that are still in different groups are compared. Where these are
-many (a crowd of copies with many stragglers), further hubs are taken until one links nothing new.
+bands with others, is compared with the rest, which links nearly all true copies. Members of a
+bucket that are still in different groups then meet through their rarest shingles, which every
+pair at the similarity must share: no link is lost, and a crowd around one common passage
+doesn't turn into all its pairs.
 """
 
 from __future__ import annotations
@@ -29,9 +30,13 @@ from paylens.llm.words import mixed, slices, span_hashes, window_hashes, words_o
 from paylens.session import ship_library
 
 SHINGLE = 5
-BANDS, ROWS = 32, 4
-# A bucket with more unsettled pairs per document than this takes another hub.
-PAIRS_PER_MEMBER = 50
+# 1 pair in 17,000 at a similarity of just 0.8 shares no band, fewer above it.
+BANDS, ROWS = 32, 6
+# Candidates need this share of equal coordinates before their texts are compared. A pair at
+# similarity 0.8 falls below it less than once in a million.
+LEAST_AGREEMENT = 0.65
+# Further hubs are taken while a round links at least one in so many of the documents still open.
+HUB_YIELD = 10
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0xA24BAED4963EE407)
 
@@ -90,25 +95,30 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.arange(len(signature)) * ROWS
         bands = span_hashes(signature.ravel(), starts, starts + ROWS)
         bands = mixed(bands + np.tile(np.arange(BANDS, dtype=np.uint64), n) * _STEP).view(np.int64)
+        sketch = (signature.reshape(n, -1) & np.uint64(0xFF)).astype(np.uint8)
         has_words = np.bincount(doc, minlength=n) > 0
         lists = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(has_words * BANDS)]), pa.int32()), pa.array(bands[np.repeat(has_words, BANDS)]))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), lists], names=["doc_id", "text_key", "bands"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_key"), lists, pa.array([x.tobytes() for x in sketch], pa.binary())],
+            names=["doc_id", "text_key", "bands", "sketch"])
 
 
-def _similar(least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_a"):
-            keys, counts = [], []
-            for name in ("text_a", "text_b"):
-                doc, element = elements(batch.column(name))
-                keys.append((doc, mixed(element ^ mixed(doc.astype(np.uint64) * _STEP))))
-                counts.append(np.bincount(doc, minlength=batch.num_rows))
-            (doc, a), (_, b) = keys
-            common = np.bincount(doc[np.isin(a, b)], minlength=batch.num_rows)
-            similarity = common / np.maximum(counts[0] + counts[1] - common, 1)
-            yield batch.select(["a", "b"]).filter(pa.array(similarity >= least))
-    return run
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches (one byte per coordinate) agree in enough places."""
+    for batch in batches:
+        if batch.num_rows:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                    for c in ("sketch_a", "sketch_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
+
+
+def _element_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        doc, element = elements(batch.column("text"))
+        ends = np.cumsum(np.bincount(doc, minlength=batch.num_rows))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(element.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), lists], names=["node", "elements"])
 
 
 def text_key(text: Column) -> Column:
@@ -116,15 +126,46 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.left(F.sha2(F.coalesce(text, F.lit("")), 256), F.lit(32)))
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, least: float, folder: str) -> DataFrame:
-    """Pairs (a, b) whose texts are similar enough."""
-    pairs = written(pairs.distinct(), os.path.join(folder, "pairs"))
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "text_key"), "node")
-    texts = written(docs.join(wanted.select("text_key", "node"), "text_key").groupBy("node").agg(F.first("text").alias("text")),
-                    os.path.join(folder, "texts"))
-    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-    return written(both.mapInArrow(_similar(least), "a long, b long"), os.path.join(folder, "links"))
+def _element_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, path: str) -> DataFrame:
+    """(node, elements) of the wanted nodes."""
+    keys = nodes.join(wanted.select("node").distinct(), "node").select("node", "text_key")
+    texts = docs.join(keys, "text_key").groupBy("node").agg(F.first("text").alias("text"))
+    return written(texts.mapInArrow(_element_lists, "node long, elements array<long>"), path)
+
+
+def _agreeing_pairs(pairs: DataFrame, nodes: DataFrame, path: str) -> DataFrame:
+    """The distinct pairs (a, b) whose signatures agree enough for a closer look."""
+    sketched = (pairs.distinct().join(nodes.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+                .join(nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b"))
+    return written(sketched.mapInArrow(_agreeing, "a long, b long"), path)
+
+
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, least: float, path: str) -> DataFrame:
+    """Pairs (a, b) whose exact weighted Jaccard similarity is at least ``least``."""
+    both = (pairs.repartition("a", "b").join(sets.select(F.col("node").alias("a"), F.col("elements").alias("of_a")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("elements").alias("of_b")), "b"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return written(both.filter(common >= least * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), path)
+
+
+def _rare_pairs(members: DataFrame, sets: DataFrame, least: float, folder: str) -> DataFrame:
+    """Pairs of nodes in different groups that share one of their rarest elements.
+
+    Of two sets with similarity ``least`` or more, each has to share one of its
+    ``n - ceil(least * n) + 1`` first elements with the other's first ones, in any fixed order. With the
+    rarest first, texts that only have a well-known passage in common don't meet.
+    """
+    exploded = sets.select("node", F.size("elements").alias("n"), F.explode("elements").alias("element"))
+    known = written(exploded.groupBy("element").agg(F.count("*").alias("uses")).filter("uses > 1"), os.path.join(folder, "known"))
+    first = F.col("n") - F.ceil(least * F.col("n") - 1e-9) + 1
+    ordered = (exploded.join(known, "element").groupBy("node", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("uses", "element"))).alias("shared"))
+               .withColumn("left", first - (F.col("n") - F.size("shared"))).filter("left > 0"))
+    rare = written(ordered.select("node", F.explode(F.slice("shared", F.lit(1), F.col("left").cast("int"))).alias("e"))
+                   .select("node", F.col("e.element").alias("element")).join(members, "node"), os.path.join(folder, "rare"))
+    other = rare.select("element", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    return (rare.join(other, "element").filter("root < other_root")
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8) -> DataFrame:
@@ -137,8 +178,8 @@ def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8) -> Da
     """
     ship_library(docs.sparkSession)
     d = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-    rows = written(d.mapInArrow(_banded, "doc_id long, text_key binary, bands array<long>"), os.path.join(folder, "signatures"))
-    distinct = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+    rows = written(d.mapInArrow(_banded, "doc_id long, text_key binary, bands array<long>, sketch binary"), os.path.join(folder, "signatures"))
+    distinct = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()), os.path.join(folder, "nodes"))
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
@@ -155,36 +196,36 @@ def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8) -> Da
         several = m.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("band")
         return m.join(several, "band")
 
-    links = roots = rest = None
-    crowded, step = members.withColumn("root", F.col("node")), 0
+    links = roots = None
+    left, step = members.withColumn("root", F.col("node")), 0
     while True:
         step += 1
         place = os.path.join(folder, f"round{step}")
-        hubs = (crowded.groupBy("band").agg(F.max(F.struct("weight", "node", "root")).alias("hub"))
+        hubs = (left.groupBy("band").agg(F.max(F.struct("weight", "node", "root")).alias("hub"))
                 .select("band", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root")))
-        hung = crowded.join(hubs, "band")
-        found = _verified(hung.filter("root != hub_root").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")),
-                          nodes, d, similarity, place)
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        roots = written(components(links, os.path.join(place, "components")), os.path.join(place, "roots"))
+        hung = left.join(hubs, "band")
+        pairs = _agreeing_pairs(
+            hung.filter("root != hub_root").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")),
+            nodes, os.path.join(place, "pairs"))
+        sets = _element_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, d, os.path.join(place, "elements"))
+        found = _similar_pairs(pairs, sets, similarity, os.path.join(place, "links"))
+        n_found = found.count()
+        if n_found:
+            links = found if roots is None else found.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+            roots = written(components(links, os.path.join(place, "components")), os.path.join(place, "roots"))
         left = written(with_roots(hung.filter("node != hub"), roots), os.path.join(place, "left"))
-        sizes = left.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
-            ((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.pow("n", F.lit(2)))) / 2 > PAIRS_PER_MEMBER * F.sum("n")).alias("crowded"))
-        left = written(left.join(sizes, "band"), os.path.join(place, "sized"))
-        few = left.filter("not crowded").drop("crowded")
-        rest = few if rest is None else rest.unionByName(few)
-        crowded = left.filter("crowded").drop("crowded")
-        if crowded.isEmpty():
+        if n_found * HUB_YIELD < left.select("node").distinct().count() or not n_found:
             break
-    if rest is not None:
-        rest = written(with_roots(rest, roots), os.path.join(folder, "rest", "members"))
-        other = rest.select("band", F.col("node").alias("other"), F.col("root").alias("other_root"))
-        pairs = (rest.join(other, (rest["band"] == other["band"]) & (rest["root"] < other["other_root"]))
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
-        links = links.union(_verified(pairs, nodes, d, similarity, os.path.join(folder, "rest")))
-        roots = components(links, os.path.join(folder, "rest", "components"))
+
+    last = os.path.join(folder, "last")
+    unsettled = written(left.select("node", "root").distinct(), os.path.join(last, "nodes"))
+    if not unsettled.isEmpty():
+        sets = _element_sets(unsettled, nodes, d, os.path.join(last, "elements"))
+        pairs = _agreeing_pairs(_rare_pairs(unsettled, sets, similarity, last), nodes, os.path.join(last, "pairs"))
+        found = _similar_pairs(pairs, sets, similarity, os.path.join(last, "links"))
+        if not found.isEmpty():
+            links = found if roots is None else found.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+            roots = components(links, os.path.join(last, "components"))
     if roots is None:
         roots = nodes.select("node", F.col("node").alias("root")).limit(0)
 

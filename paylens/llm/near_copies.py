@@ -30,11 +30,11 @@ from paylens.llm.words import mixed, slices, span_hashes, window_hashes, words_o
 from paylens.session import ship_library
 
 SHINGLE = 5
-# 1 pair in 17,000 at a similarity of just 0.8 shares no band, fewer above it.
-BANDS, ROWS = 32, 6
+# 1 pair in 330,000 at a similarity of just 0.8 shares no band, fewer above it.
+BANDS, ROWS = 32, 5
 # Candidates need this share of equal coordinates before their texts are compared. A pair at
 # similarity 0.8 falls below it less than once in a million.
-LEAST_AGREEMENT = 0.65
+LEAST_AGREEMENT = 0.63
 # Further hubs are taken while a round links at least one in so many of the documents still open.
 HUB_YIELD = 10
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)

@@ -12,6 +12,7 @@ windows that line up with a shared shingle are fingerprinted.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,14 +62,40 @@ def _prepared_items(benchmark: DataFrame, folder: str) -> DataFrame:
     return written(sizes, folder)
 
 
-def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct item-sized windows of each document around shingles that it shares with an item."""
+def _stride(shortest: int, longest: int, similarity: float) -> int:
+    """How far apart shingles may be looked up without missing a similar window.
+
+    A window of ``m`` shingles that reaches the similarity has at most
+    m (1 - s) / (1 + s) that the item lacks, so any greater number of its shingles includes a
+    shared one. Windows cut off by the document's end have at least s times the item's shingles.
+    """
+    sizes = range(max(1, math.floor(similarity * shortest)), longest + 1)
+    lacking = [math.floor(m * (1 - similarity) / (1 + similarity) + 1e-9) for m in sizes]
+    return max(1, min((m // (n + 1) for m, n in zip(sizes, lacking)), default=1))
+
+
+def _windows(docs: DataFrame, items: DataFrame, stride: int) -> DataFrame:
+    """Distinct item-sized windows of each document around shingles that it shares with an item.
+
+    Every ``stride``-th shingle of a document is looked up first. Around each one found, the
+    words of all windows that hold it are searched shingle by shingle.
+    """
     places = items.select("length", F.posexplode("shingles").alias("item_at", "shingle")).distinct()
+    last = F.size("words") - SHINGLE
+    some = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
     d = docs.select("doc_id", text_words(F.lower("text")).alias("words"))
-    d = d.select("doc_id", "words", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
+    # An inner explode would get a filter on its array, for which every text is split once more.
+    d = d.select("doc_id", "words", F.explode_outer(some).alias("at")).filter(F.col("at").isNotNull())
+    d = d.withColumn("shingle", F.xxhash64(*[F.get("words", F.col("at") + i) for i in range(SHINGLE)]))
+    hits = d.join(F.broadcast(places.select("length", "shingle").distinct()), "shingle")
+    begin = F.greatest(F.col("at") + SHINGLE - F.col("length"), F.lit(0))
+    near = hits.select("doc_id", "length", (F.col("at") - begin).alias("hit"),
+                       F.slice("words", begin + 1, F.col("at") + F.col("length") - begin).alias("words")).distinct()
+    near = near.select("doc_id", "length", "hit", "words", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
     start = F.greatest(F.col("at") - F.col("item_at"), F.lit(0))
-    found = d.join(F.broadcast(places), "shingle")
-    return found.select("doc_id", F.slice("words", start + 1, F.col("length")).alias("window")).distinct()
+    found = near.join(F.broadcast(places), ["shingle", "length"]).withColumn("start", start)
+    found = found.filter((F.col("start") <= F.col("hit")) & (F.col("start") + F.col("length") >= F.col("hit") + SHINGLE))
+    return found.select("doc_id", F.slice("words", F.col("start") + 1, F.col("length")).alias("window")).distinct()
 
 
 def _near(windows: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
@@ -98,11 +125,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, folder: str, similarity:
     SHINGLES_PER_PASS is searched in several passes over the documents.
     """
     items = _prepared_items(benchmark, os.path.join(folder, "items"))
-    total = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    n_passes = 1 + total // SHINGLES_PER_PASS
+    size = F.size("shingles")
+    total, shortest, longest = items.agg(F.sum(size), F.min(size), F.max(size)).first()
+    n_passes = 1 + (total or 0) // SHINGLES_PER_PASS
+    stride = _stride(shortest or 1, longest or 1, similarity)
     windows = None
     for k in range(n_passes):
-        found = _windows(docs, items.filter(F.pmod("part", F.lit(n_passes)) == k))
+        found = _windows(docs, items.filter(F.pmod("part", F.lit(n_passes)) == k), stride)
         windows = found if windows is None else windows.union(found)
     return _near(written(windows, os.path.join(folder, "windows")), items, similarity)
 

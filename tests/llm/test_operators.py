@@ -90,6 +90,23 @@ def test_benchmark_items_are_found_with_small_changes(spark, docs, texts):
     assert got == {(10, 1), (10, 2)}
 
 
+def test_benchmark_item_is_found_wherever_it_lies_and_shared_scraps_are_not(spark):
+    words = [f"w{i}" for i in range(30)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = [(lead, " ".join(["x"] * lead + words + ["y"] * (lead % 3))) for lead in range(9)]
+    rows += [(20, " ".join(words[:2] + ["new"] + words[2:])), (21, " ".join(words[:-3])), (22, " ".join(words[:15])), (23, " ".join(words[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id for r in contamination.contaminated(docs, benchmark, new_folder(spark, "c")).collect()}
+    assert got == {*range(9), 20, 21}
+
+
+def test_lookup_stride_leaves_a_shared_shingle_in_every_similar_window():
+    for shortest in range(1, 40):
+        stride = contamination._stride(shortest, 80, 0.8)
+        for size in range(max(1, int(0.8 * shortest + 1e-9)), 81):
+            assert stride == 1 or size // stride > (size + 1e-9) // 9
+
+
 def test_packing_keeps_every_id_and_fills_sequences(spark, docs, texts, ranks_file):
     rows = packing.pack_documents(docs, ranks_file, new_folder(spark, "packing"), capacity=128).collect()
     encode = tokenizer_of(open(ranks_file, "rb").read()).encoding.encode_ordinary

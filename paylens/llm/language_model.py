@@ -5,7 +5,7 @@ becomes sorted arrays in the shared folder; scoring tasks map these files into m
 holds only the pages it touches, whatever the size of the model.
 
 Words seen fewer than ``MIN_COUNT`` times share one rare-word class, whose probability is spread evenly over them and
-one unseen word. Pairs seen once give their probability back to the lower order.
+one unseen word. Every pair counts, those seen once too: each count gives up its own discount to the lower order.
 """
 
 from __future__ import annotations
@@ -189,9 +189,8 @@ def _word_arrays(folder: str, n_blocks: int):
 def _pair_arrays(folder: str, model: LanguageModel):
     def run(table: pa.Table) -> pa.Table:
         block, keys, counts = _merged(table)
-        often = counts > 1
-        _save(folder, f"pairs-{block}.npy", keys[often])
-        _save(folder, f"pair_counts-{block}.npy", counts[often].astype(np.uint32))
+        _save(folder, f"pairs-{block}.npy", keys)
+        _save(folder, f"pair_counts-{block}.npy", counts.astype(np.uint32))
         context = keys >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
         _save(folder, f"contexts-{block}.npy", context[first])
@@ -255,7 +254,7 @@ def _log_probabilities(model: LanguageModel, keys: np.ndarray) -> np.ndarray:
     count, = find(model.context_block, keys, "pairs", ["pair_counts"])
     d = model.pair_discounts
     known = np.maximum(total, 1)
-    back_off = np.where(total > 0, (once + d[2] * twice + d[3] * more) / known, 1.0)
+    back_off = np.where(total > 0, (d[1] * once + d[2] * twice + d[3] * more) / known, 1.0)
     p = np.maximum(count - d[np.minimum(count, 3)], 0) / known + back_off * lower
     return np.log10(np.where(word == RARE, p / (model.rare_types + 1), p))
 

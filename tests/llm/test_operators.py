@@ -174,6 +174,14 @@ def test_language_model_is_a_distribution_and_prefers_known_text(spark, docs, te
     assert 0.9 < total + rare * (model.rare_types + 1) <= 1.0001
 
 
+def test_language_model_prefers_pairs_seen_once_to_unseen_ones(spark):
+    schema = "doc_id long, text string"
+    train = spark.createDataFrame([(1, "a b c d"), (2, "b d a c"), (3, "c a d b")], schema)
+    model = language_model.train(train, new_folder(spark, "lm"))
+    got = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame([(1, "a b c d"), (2, "a a b b")], schema), model).collect()}
+    assert got[1] > got[2] + 0.1
+
+
 def test_classifier_learns_words_and_stems(spark):
     rng = np.random.default_rng(1)
     # Made-up insults: a fixed word, or a stem with a changing end.

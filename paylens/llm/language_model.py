@@ -1,11 +1,13 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and scored from mapped files.
+"""Interpolated modified Kneser-Ney trigram model, counted in Spark and scored from mapped files.
 
-Counting deals words and word pairs out to blocks by hash, merged per task before the shuffle. Each block
-becomes sorted arrays in the shared folder; scoring tasks map these files into memory, so a worker
-holds only the pages it touches, whatever the size of the model.
+Counting deals words and word triples out to blocks by hash, merged per task before the shuffle. Triples go by
+their first two words, so no block holds more than the vocabulary for any of them; each block then tells the pair
+blocks how many different words came before each pair. Each block becomes sorted arrays in the shared folder;
+scoring tasks map these files into memory, so a worker holds only the pages it touches, whatever the size of the model.
 
 Words seen fewer than ``MIN_COUNT`` times share one rare-word class, whose probability is spread evenly over them and
-one unseen word. Every pair counts, those seen once too: each count gives up its own discount to the lower order.
+one unseen word. Every triple and pair counts, those seen once too: each count gives up its own discount to the
+lower order. A text's first word has only the start before it, so its pairs keep their plain counts.
 """
 
 from __future__ import annotations
@@ -29,10 +31,11 @@ from paylens.session import ship_library
 MIN_COUNT = 2
 BLOCK_BYTES = 12_000_000
 CHUNK_WORDS = 3_000_000
+SHORT = 16  # contexts with more followers than this have their sums stored, others are summed when needed
 
 END = np.uint64(1)  # the hash that stands for the end of a text
 RARE, START = np.uint64(0xFFFFFFFE), np.uint64(0xFFFFFFFF)
-_LOW = np.uint64(0xFFFFFFFF)
+_LOW, _HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
 
 
 def _local(folder: str) -> str:
@@ -67,6 +70,15 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first)
 
 
+def _grouped(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct contexts in order, where the followers of each begin (and the last end), the followers in order and the sums of their counts."""
+    order = np.argsort(contexts)
+    contexts = contexts[order]
+    new = np.concatenate([[True], contexts[1:] != contexts[:-1]])
+    keys, counts = _summed((np.cumsum(new) - 1).astype(np.uint64) << _HALF | words[order], counts[order])
+    return contexts[new], np.searchsorted(keys, np.arange(new.sum() + 1, dtype=np.uint64) << _HALF), (keys & _LOW).astype(np.uint32), counts
+
+
 def _look_up(folder: str, block_of: Callable, n_blocks: int, keys: np.ndarray, key_file: str, files: list[str]) -> list[np.ndarray]:
     """For each key the values stored with it in its block, 0 if it is not there."""
     distinct, back = np.unique(keys, return_inverse=True)
@@ -107,34 +119,75 @@ def _dealt(block: np.ndarray, n_blocks: int, keys: np.ndarray, counts: np.ndarra
 _DEALT = "block int, keys binary, counts binary"
 
 
+_PACKED = "block int, n int, packed binary"
+
+
+def _packed(n_blocks: int, contexts: np.ndarray, starts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Grouped followers dealt out by context. Equal bytes of the numbers lie together, as most high ones are 0 and compress well."""
+    contexts = np.repeat(contexts, np.diff(starts))
+    block = mixed(contexts) % np.uint64(n_blocks)
+    order = np.argsort(block, kind="stable")
+    cuts = np.searchsorted(block[order], np.arange(n_blocks + 1))
+    full = np.flatnonzero(np.diff(cuts))
+    rows = []
+    for b in full:
+        mine = order[cuts[b]:cuts[b + 1]]
+        columns = (np.diff(contexts[mine], prepend=np.uint64(0)), words[mine], counts[mine].astype(np.uint32))
+        planes = b"".join(c.view(np.uint8).reshape(len(mine), -1).T.tobytes() for c in columns)
+        rows.append(pa.compress(planes, codec="zstd", asbytes=True))
+    return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(np.diff(cuts)[full], pa.int32()), pa.array(rows, pa.binary())],
+                                      names=["block", "n", "packed"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Followers of one block, grouped."""
+    parts = []
+    for n, packed in zip(table.column("n").to_pylist(), table.column("packed")):
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 16 * n, codec="zstd"), np.uint8).reshape(16, n)
+        number = lambda a, b, kind: np.ascontiguousarray(planes[a:b].T).view(kind).ravel()
+        parts.append((np.cumsum(number(0, 8, np.uint64), dtype=np.uint64), number(8, 12, np.uint32), number(12, 16, np.uint32)))
+    contexts, words, counts = (np.concatenate(x) for x in zip(*parts))
+    return _grouped(contexts, words, counts.astype(np.int64))
+
+
 def _merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
     keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")])
     counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("counts")])
     return table.column("block")[0].as_py(), *_summed(keys, counts.astype(np.int64))
 
 
-def _counted(keys_of: Callable, block_of: Callable, n_blocks: int):
-    """Count keys over many texts before they are dealt out."""
+def _counted(held_of: Callable, dealt: Callable):
+    """Gather arrays over many texts before they are counted and dealt out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-
-        def dealt() -> pa.RecordBatch:
-            keys = np.sort(np.concatenate(held))
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            distinct = keys[first]
-            return _dealt(block_of(distinct), n_blocks, distinct, np.diff(np.append(first, len(keys))))
-
         for batch in slices(batches, "text"):
-            held.append(keys_of(batch.column("text")))
-            size += len(held[-1])
+            held.append(held_of(batch.column("text")))
+            size += len(held[-1][0])
             if size >= CHUNK_WORDS:
-                yield dealt()
+                yield dealt(*(np.concatenate(x) for x in zip(*held)))
                 held, size = [], 0
         if size:
-            yield dealt()
+            yield dealt(*(np.concatenate(x) for x in zip(*held)))
     return run
 
 
+def _counted_words(model: LanguageModel):
+    def dealt(hashes: np.ndarray) -> pa.RecordBatch:
+        words, counts = np.unique(hashes, return_counts=True)
+        return _dealt(model.word_block(words), model.n_blocks, words, counts)
+    return _counted(lambda column: _tokens(column)[:1], dealt)
+
+
+def _counted_triples(model: LanguageModel):
+    def held_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        keys, earlier, _ = model.triples(*_tokens(column))
+        return earlier << _HALF | keys >> _HALF, (keys & _LOW).astype(np.uint32)
+
+    def dealt(contexts: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+        return _packed(model.n_blocks, *_grouped(contexts, words, np.ones(len(words), np.int64)))
+    return _counted(held_of, dealt)
+
+
 def _discounts(n: list[int]) -> np.ndarray:
     """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more, from the numbers of keys seen 1 to 4 times."""
     n1, n2, n3, n4 = (max(x, 1) for x in n)
@@ -148,16 +201,13 @@ class LanguageModel:
     def __init__(self, folder: str, n_blocks: int):
         self.folder, self.n_blocks = folder, n_blocks
         self.tokens = self.types = self.rare_types = 0
-        self.pair_discounts = self.word_discounts = np.zeros(4)
+        self.triple_discounts = self.pair_discounts = self.word_discounts = np.zeros(4)
         self.predecessors = self.model_words = 0
         self.freed = 1.0  # share of the lower order that its discounts set free
 
     def word_block(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(32)) % np.uint64(self.n_blocks)
 
-    def context_block(self, keys: np.ndarray) -> np.ndarray:
-        return mixed(keys >> np.uint64(32)) % np.uint64(self.n_blocks)
-
     def id_block(self, ids: np.ndarray) -> np.ndarray:
         return mixed(ids) % np.uint64(self.n_blocks)
 
@@ -166,13 +216,15 @@ class LanguageModel:
         ids, counts = _look_up(self.folder, self.word_block, self.n_blocks, hashes, "words", ["word_ids", "word_counts"])
         return np.where(counts >= MIN_COUNT, ids.astype(np.uint64), RARE), counts
 
-    def pairs(self, hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's key (word before it, word) and the words' training counts."""
+    def triples(self, hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's key (word before it, word), the word before these two, and the words' training counts."""
         ids, counts = self.ids(hashes)
-        before = np.empty_like(ids)
+        before, earlier = np.empty_like(ids), np.empty_like(ids)
         before[1:] = ids[:-1]
         before[begins[:-1]] = START
-        return before << np.uint64(32) | ids, counts
+        earlier[1:] = before[:-1]
+        earlier[begins[:-1]] = START
+        return before << _HALF | ids, earlier, counts
 
 
 def _word_arrays(folder: str, n_blocks: int):
@@ -180,28 +232,62 @@ def _word_arrays(folder: str, n_blocks: int):
         block, keys, counts = _merged(table)
         _save(folder, f"words-{block}.npy", keys)
         _save(folder, f"word_counts-{block}.npy", counts)
-        # Ids interleave the blocks, so each block can number its words alone.
-        _save(folder, f"word_ids-{block}.npy", np.arange(len(keys), dtype=np.int64) * n_blocks + block)
+        # Ids interleave the blocks, so each block can number its words alone. Frequent words get small ids, which compress well.
+        ids = np.empty(len(keys), np.int64)
+        ids[np.argsort(-counts, kind="stable")] = np.arange(len(keys)) * n_blocks + block
+        _save(folder, f"word_ids-{block}.npy", ids)
         return pa.table({"tokens": [int(counts.sum())], "types": [len(keys)], "rare": [int((counts < MIN_COUNT).sum())]})
     return run
 
 
+def _save_followers(folder: str, level: str, block: int, contexts: np.ndarray, starts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
+    """Counts take a byte each, those of 255 or more are stored again in full."""
+    large = np.flatnonzero(counts >= 255)
+    busy = np.flatnonzero(np.diff(starts) > SHORT)
+    for name, array in (("contexts", contexts), ("starts", starts.astype(np.uint32)), ("words", words), ("counts", np.minimum(counts, 255).astype(np.uint8)),
+                        ("large", large), ("large_counts", counts[large]), ("busy", busy), ("busy_sums", _sums(counts, starts[:-1])[:, busy])):
+        _save(folder, f"{level}_{name}-{block}.npy", array)
+
+
+def _sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each context the sum of its followers' counts, and how many were seen once, twice and more often."""
+    if not len(starts):
+        return np.zeros((4, 0), np.int64)
+    return np.stack([np.add.reduceat(x.astype(np.int64), starts) for x in (counts, counts == 1, counts == 2, counts > 2)])
+
+
+def _with_seen(rows: pa.RecordBatch, seen: dict[str, int]) -> pa.Table:
+    """Add columns whose sums are the given numbers."""
+    table = pa.Table.from_batches([rows])
+    for name, n in seen.items():
+        table = table.append_column(name, pa.array([n] + [0] * (rows.num_rows - 1), pa.int64()))
+    return table
+
+
+def _seen(counts: np.ndarray, letter: str) -> dict[str, int]:
+    return {f"{letter}{k}": int((counts == k).sum()) for k in (1, 2, 3, 4)}
+
+
+def _triple_arrays(folder: str, model: LanguageModel):
+    def run(table: pa.Table) -> pa.Table:
+        contexts, starts, words, counts = _unpacked(table)
+        context = np.repeat(contexts, np.diff(starts))
+        first = context == (START << _HALF | START)
+        pairs = _grouped(context & _LOW, words, np.where(first, counts, 1))
+        # First words have no triple of their own; their context is the last in order.
+        n, n_words = len(contexts) - bool(first.any()), len(words) - int(first.sum())
+        _save_followers(folder, "triple", table.column("block")[0].as_py(), contexts[:n], starts[:n + 1], words[:n_words], counts[:n_words])
+        return _with_seen(_packed(model.n_blocks, *pairs), _seen(counts[:n_words], "t"))
+    return run
+
+
 def _pair_arrays(folder: str, model: LanguageModel):
     def run(table: pa.Table) -> pa.Table:
-        block, keys, counts = _merged(table)
-        _save(folder, f"pairs-{block}.npy", keys)
-        _save(folder, f"pair_counts-{block}.npy", counts.astype(np.uint32))
-        context = keys >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-        _save(folder, f"contexts-{block}.npy", context[first])
-        for name, values in (("total", counts), ("once", counts == 1), ("twice", counts == 2), ("more", counts > 2)):
-            _save(folder, f"context_{name}-{block}.npy", np.add.reduceat(values.astype(np.int64), first))
-        words, n = _summed(keys & _LOW, np.ones(len(keys), np.int64))
-        rows = pa.Table.from_batches([_dealt(model.id_block(words), model.n_blocks, words, n)])
-        seen = [[int((counts == k).sum())] + [0] * (rows.num_rows - 1) for k in (1, 2, 3, 4)]
-        for k, column in enumerate(seen):
-            rows = rows.append_column(f"n{k + 1}", pa.array(column, pa.int64()))
-        return rows
+        contexts, starts, words, counts = _unpacked(table)
+        _save_followers(folder, "pair", table.column("block")[0].as_py(), contexts, starts, words, counts)
+        words, n = _summed(words.astype(np.uint64), np.ones(len(words), np.int64))
+        triples = {f"t{k}": sum(table.column(f"t{k}").to_pylist()) for k in (1, 2, 3, 4)}
+        return _with_seen(_dealt(model.id_block(words), model.n_blocks, words, n), triples | _seen(counts, "n"))
     return run
 
 
@@ -223,14 +309,17 @@ def train(docs: DataFrame, folder: str) -> LanguageModel:
     texts = docs.select("text")
     sums = lambda df: df.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in df.columns]).first()
 
-    words = texts.mapInArrow(_counted(lambda c: _tokens(c)[0], model.word_block, n_blocks), _DEALT)
+    words = texts.mapInArrow(_counted_words(model), _DEALT)
     model.tokens, model.types, model.rare_types = sums(
         words.groupBy("block").applyInArrow(_word_arrays(folder, n_blocks), "tokens long, types long, rare long"))
 
-    pairs = texts.mapInArrow(_counted(lambda c: model.pairs(*_tokens(c))[0], model.context_block, n_blocks), _DEALT)
-    lower = written(pairs.groupBy("block").applyInArrow(_pair_arrays(folder, model), _DEALT + ", n1 long, n2 long, n3 long, n4 long"),
+    seen_triples, seen_pairs = (", ".join(f"{letter}{k} long" for k in (1, 2, 3, 4)) for letter in "tn")
+    pairs = texts.mapInArrow(_counted_triples(model), _PACKED).groupBy("block").applyInArrow(
+        _triple_arrays(folder, model), f"{_PACKED}, {seen_triples}")
+    lower = written(pairs.groupBy("block").applyInArrow(_pair_arrays(folder, model), f"{_DEALT}, {seen_triples}, {seen_pairs}"),
                     os.path.join(folder, "lower"))
-    model.pair_discounts = _discounts(list(sums(lower.select("n1", "n2", "n3", "n4"))))
+    seen = list(sums(lower.drop("block", "keys", "counts")))
+    model.triple_discounts, model.pair_discounts = _discounts(seen[:4]), _discounts(seen[4:])
     total, n_words, *seen = sums(lower.select("block", "keys", "counts").groupBy("block").applyInArrow(
         _lower_arrays(folder), "total long, words long, n1 long, n2 long, n3 long, n4 long"))
     model.predecessors, model.model_words, model.word_discounts = total, n_words, _discounts(seen)
@@ -240,22 +329,80 @@ def train(docs: DataFrame, folder: str) -> LanguageModel:
     return model
 
 
-def _log_probabilities(model: LanguageModel, keys: np.ndarray) -> np.ndarray:
-    """log10 of each word's probability after the word before it."""
-    find = lambda block_of, wanted, key_file, files: _look_up(model.folder, block_of, model.n_blocks, wanted, key_file, files)
-    word, context = keys & _LOW, keys >> np.uint64(32)
-    n, = find(model.id_block, word, "followers", ["predecessors"])
-    d = model.word_discounts
-    all_pairs = max(model.predecessors, 1)
-    lower = np.maximum(n - d[np.minimum(n, 3)], 0) / all_pairs + model.freed / (model.model_words + 1)
+def _place(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value lies in its own sorted stretch ``values[low:high]``, -1 if it does not."""
+    end, low, high = high, low.copy(), high.copy()
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) >> 1
+        less = values[middle] < wanted[open_]
+        low[open_[less]] = middle[less] + 1
+        high[open_[~less]] = middle[~less]
+        open_ = open_[low[open_] < high[open_]]
+    inside = np.flatnonzero(low < end)
+    found = np.full(len(low), -1)
+    hit = inside[values[low[inside]] == wanted[inside]]
+    found[hit] = low[hit]
+    return found
+
+
+def _followers(model: LanguageModel, level: str, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word followed its context, and the sums over all that followed it."""
+    distinct, back = np.unique(contexts, return_inverse=True)
+    block = (mixed(distinct) % np.uint64(model.n_blocks)).astype(np.int64)
+    by_block, word_by_block = np.argsort(block, kind="stable"), np.argsort(block[back], kind="stable")
+    cuts, word_cuts = (np.searchsorted(b, np.arange(model.n_blocks + 1)) for b in (block[by_block], block[back][word_by_block]))
+    low, high = np.zeros((2, len(distinct)), np.int64)
+    sums, found = np.zeros((4, len(distinct)), np.int64), np.zeros(len(words), np.int64)
+    for b in range(model.n_blocks):
+        mine = by_block[cuts[b]:cuts[b + 1]]
+        if not len(mine) or not os.path.exists(os.path.join(_local(model.folder), f"{level}_busy_sums-{b}.npy")):
+            continue
+        array = lambda name: _mapped(model.folder, f"{level}_{name}-{b}.npy")
+        stored, starts, small = array("contexts"), array("starts"), array("counts")
+        if not len(stored):
+            continue
 
-    total, once, twice, more = find(lambda h: mixed(h) % np.uint64(model.n_blocks), context, "contexts",
-                                    ["context_total", "context_once", "context_twice", "context_more"])
-    count, = find(model.context_block, keys, "pairs", ["pair_counts"])
-    d = model.pair_discounts
+        def counts(at: np.ndarray) -> np.ndarray:
+            n = small[at].astype(np.int64)
+            full = np.flatnonzero(n == 255)
+            if len(full):
+                n[full] = array("large_counts")[np.searchsorted(array("large"), at[full])]
+            return n
+
+        at = np.minimum(np.searchsorted(stored, distinct[mine]), len(stored) - 1)
+        hit = stored[at] == distinct[mine]
+        mine, at = mine[hit], at[hit]
+        low[mine], high[mine] = starts[at], starts[at + 1]
+        size = high[mine] - low[mine]
+        busy = size > SHORT
+        sums[:, mine[busy]] = array("busy_sums")[:, np.searchsorted(array("busy"), at[busy])]
+        mine, size = mine[~busy], size[~busy]
+        begins = np.cumsum(size) - size
+        sums[:, mine] = _sums(counts(np.repeat(low[mine] - begins, size) + np.arange(size.sum())), begins)
+
+        mine = word_by_block[word_cuts[b]:word_cuts[b + 1]]
+        place = _place(array("words"), low[back[mine]], high[back[mine]], words[mine])
+        found[mine[place >= 0]] = counts(place[place >= 0])
+    return found, sums[:, back]
+
+
+def _interpolated(count: np.ndarray, sums: np.ndarray, d: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted share of each word after its context, plus what the discounts leave to the lower order."""
+    total, once, twice, more = sums
     known = np.maximum(total, 1)
     back_off = np.where(total > 0, (d[1] * once + d[2] * twice + d[3] * more) / known, 1.0)
-    p = np.maximum(count - d[np.minimum(count, 3)], 0) / known + back_off * lower
+    return np.maximum(count - d[np.minimum(count, 3)], 0) / known + back_off * lower
+
+
+def _log_probabilities(model: LanguageModel, keys: np.ndarray, earlier: np.ndarray | np.uint64 = START) -> np.ndarray:
+    """log10 of each word's probability after the word before it and the ``earlier`` one."""
+    word, context = keys & _LOW, keys >> _HALF
+    n, = _look_up(model.folder, model.id_block, model.n_blocks, word, "followers", ["predecessors"])
+    d = model.word_discounts
+    p = np.maximum(n - d[np.minimum(n, 3)], 0) / max(model.predecessors, 1) + model.freed / (model.model_words + 1)
+    p = _interpolated(*_followers(model, "pair", context, word), model.pair_discounts, p)
+    p = _interpolated(*_followers(model, "triple", earlier << _HALF | context, word), model.triple_discounts, p)
     return np.log10(np.where(word == RARE, p / (model.rare_types + 1), p))
 
 
@@ -263,12 +410,12 @@ def _scored(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", row_bytes=50):
             hashes, begins = _tokens(batch.column("text"))
-            keys, counts = model.pairs(hashes, begins)
+            keys, earlier, counts = model.triples(hashes, begins)
             base = np.log10((counts + 1) / (model.tokens + model.types + 1))
             per_text = lambda x: np.add.reduceat(x, begins[:-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(begins)), pa.array(per_text((counts > 0).astype(np.int64))),
-                 pa.array(np.full(batch.num_rows, model.tokens)), pa.array(per_text(base)), pa.array(per_text(_log_probabilities(model, keys)))],
+                 pa.array(np.full(batch.num_rows, model.tokens)), pa.array(per_text(base)), pa.array(per_text(_log_probabilities(model, keys, earlier)))],
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 

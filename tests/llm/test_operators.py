@@ -182,6 +182,19 @@ def test_language_model_prefers_pairs_seen_once_to_unseen_ones(spark):
     assert got[1] > got[2] + 0.1
 
 
+def test_language_model_looks_two_words_back(spark):
+    schema = "doc_id long, text string"
+    train = spark.createDataFrame([(i, t) for i, t in enumerate(["a b c", "d b e", "x a b c", "x d b e"] * 5)], schema)
+    model = language_model.train(train, new_folder(spark, "lm"))
+    # Both texts hold the same kinds of pairs, each seen as often; only the triples differ.
+    got = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame([(1, "a b c"), (2, "a b e")], schema), model).collect()}
+    assert got[1] > got[2] + 0.5
+    ids = np.concatenate([np.load(f"{model.folder.removeprefix('file:')}/followers-{b}.npy") for b in range(model.n_blocks)])
+    a, b = model.ids(language_model._tokens(pa.array(["a b"]))[0][:2])[0]
+    total = sum(10 ** language_model._log_probabilities(model, b << np.uint64(32) | ids, a))
+    assert 0.9 < total <= 1.0001
+
+
 def test_classifier_learns_words_and_stems(spark):
     rng = np.random.default_rng(1)
     # Made-up insults: a fixed word, or a stem with a changing end.

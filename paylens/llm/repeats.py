@@ -1,10 +1,9 @@
 """Remove passages that appeared earlier in the corpus.
 
-Every document is parsed against the text before it (smaller doc_id, or the same document
-further up). The reference is an index of all ``size``-word windows, split by hash into
-blocks. Each block tells every document which of its windows have an earlier copy; the
-parse joins consecutive such windows greedily into factors. Windows that straddle
-the boundary of two factors are in the index like any other, so no copy is missed there.
+Every document is compared with the text before it (smaller doc_id, or the same document
+further up). All ``size``-word windows are indexed, split by hash into blocks. Each block
+tells every document which of its windows have an earlier copy, and all words that such
+windows cover are removed.
 """
 
 from __future__ import annotations

@@ -153,18 +153,21 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, least: float, folder: str)
 
     Of two sets with similarity ``least`` or more, each has to share one of its
     ``n - ceil(least * n) + 1`` first elements with the other's first ones, in any fixed order. With the
-    rarest first, texts that only have a well-known passage in common don't meet.
+    rarest first, texts that only have a well-known passage in common don't meet. The first element that
+    two sets share leaves room for enough others after it in both; pairs without that room are no candidates.
     """
     exploded = sets.select("node", F.size("elements").alias("n"), F.explode("elements").alias("element"))
     known = written(exploded.groupBy("element").agg(F.count("*").alias("uses")).filter("uses > 1"), os.path.join(folder, "known"))
     first = F.col("n") - F.ceil(least * F.col("n") - 1e-9) + 1
     ordered = (exploded.join(known, "element").groupBy("node", "n")
                .agg(F.sort_array(F.collect_list(F.struct("uses", "element"))).alias("shared"))
-               .withColumn("left", first - (F.col("n") - F.size("shared"))).filter("left > 0"))
-    rare = written(ordered.select("node", F.explode(F.slice("shared", F.lit(1), F.col("left").cast("int"))).alias("e"))
-                   .select("node", F.col("e.element").alias("element")).join(members, "node"), os.path.join(folder, "rare"))
-    other = rare.select("element", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    return (rare.join(other, "element").filter("root < other_root")
+               .withColumn("own", F.col("n") - F.size("shared")).withColumn("left", first - F.col("own")).filter("left > 0"))
+    rare = ordered.select("node", "n", "own", F.posexplode(F.slice("shared", F.lit(1), F.col("left").cast("int"))).alias("at", "e"))
+    rare = rare.select("node", "n", (F.col("n") - F.col("own") - F.col("at")).alias("room"), F.col("e.element").alias("element"))
+    rare = written(rare.join(members, "node"), os.path.join(folder, "rare"))
+    other = rare.select("element", *[F.col(c).alias(f"other_{c}") for c in ("n", "room", "root")], F.col("node").alias("other"))
+    enough = F.least("room", "other_room") >= least / (1 + least) * (F.col("n") + F.col("other_n")) - 1e-9
+    return (rare.join(other, "element").filter((F.col("root") < F.col("other_root")) & enough)
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
 
 

@@ -10,6 +10,7 @@ is read from the text's function words.
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -91,12 +92,17 @@ def _probabilities(model: Model, rows: np.ndarray, first: np.ndarray) -> np.ndar
 
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.02, seed: int = 7) -> Model:
-    """Fit the network on four fifths of the texts and calibrate the thresholds on all of them.
+    """Fit the network on four fifths of the texts and calibrate the thresholds on the rest.
 
     The first embedding dimension starts as the log-odds of the word among toxic texts; the
-    rest starts at random.
+    rest starts at random. Without texts the model takes nothing for toxic.
     """
     rng = np.random.default_rng(seed)
+    if not len(labels):
+        size = FILTERS * len(WIDTHS)
+        filters = [np.zeros((w, DIMENSIONS, FILTERS), np.float32) for w in WIDTHS]
+        return Model(np.zeros((BUCKETS, DIMENSIONS), np.float32), filters, np.zeros(size, np.float32), np.zeros(size, np.float32), -1.0,
+                     np.full(len(FUNCTION_WORDS) + 1, 0.5))
     parts = [features(b.column("text")) for b in slices([pa.record_batch([texts], names=["text"])], "text", 1_000_000)]
     rows, language = (np.concatenate([x[k] for x in parts]) for k in (0, 2))
     first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(x[1]) for x in parts]))])
@@ -190,17 +196,26 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_chars: int = 20_000) -> Model:
     """Train on at most ``per_class`` labelled documents of each class, none longer than
-    ``max_chars``; a document with several labels is toxic if one says so."""
+    ``max_chars``; a document with several labels is toxic if one says so. One task trains the model."""
+    ship_library(docs.sparkSession)
     one = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = [one.filter(F.col("toxic") == k).orderBy(order, "doc_id").limit(per_class) for k in (0, 1)]
     chosen = chosen[0].union(chosen[1])
     sample = (docs.select("doc_id", "text").filter(F.length("text") <= max_chars).join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", "text", "toxic").orderBy("doc_id", "text").limit(2 * per_class).toArrow().combine_chunks())
-    if not sample.num_rows:
-        raise ValueError("no labelled documents to learn from")
-    text = sample.column("text").combine_chunks()
-    return train(text.chunk(0) if isinstance(text, pa.ChunkedArray) else text, sample.column("toxic").to_numpy().astype(np.int64))
+              .select("doc_id", "text", "toxic").orderBy("doc_id", "text").limit(2 * per_class))
+    model = sample.coalesce(1).mapInArrow(_trained, "model binary").first()
+    return pickle.loads(model[0]) if model else train(pa.array([], pa.string()), np.empty(0, np.int64))
+
+
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all rows of a task: training needs more memory than the driver should spend."""
+    rows = list(batches)
+    if rows:
+        sample = pa.Table.from_batches(rows).combine_chunks()
+        text = pa.concat_arrays(sample.column("text").chunks) if sample.num_rows else pa.array([], pa.string())
+        model = train(text, sample.column("toxic").to_numpy().astype(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
 
 def toxicity_scores(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:

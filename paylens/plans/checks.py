@@ -199,11 +199,9 @@ def row_check_failures(rows: DataFrame, regions: DataFrame) -> DataFrame:
     return df.withColumn("failed", failed)
 
 
-def company_error_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per submission: failing rows, the distinct failing columns, and whether it is clean."""
-    rows = _rows(spark, folder).select("row_id", "submission_id", "region", *ERROR_REPORT_CHECKS[:-1], "region_allowance")
-    regions = bounded_broadcast(read_table(spark, folder, "region_list"))
-    df = row_check_failures(rows, regions)
+def failure_summary(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per submission of ``rows``: failing rows, the distinct failing columns, and whether it is clean."""
+    df = row_check_failures(rows.select("submission_id", "region", *ERROR_REPORT_CHECKS), bounded_broadcast(regions))
     # One aggregation: the row count and, per checked column, whether any row
     # fails it. The set of columns is fixed, so nothing grows with the rows.
     anyfail = {c: F.max(F.array_contains("failed", c)).alias(f"__any_{c}") for c in ERROR_REPORT_CHECKS}
@@ -214,6 +212,11 @@ def company_error_report(spark: SparkSession, folder: str) -> DataFrame:
                       (F.col("failing_rows") == 0).alias("clean"))
 
 
+def company_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per submission: failing rows, the distinct failing columns, and whether it is clean."""
+    return failure_summary(_rows(spark, folder), read_table(spark, folder, "region_list"))
+
+
 DUPLICATE_FIELDS = ("company",) + DEPARTMENTS + ("job_title", "grade", "monthly_salary", "fte", "hire_date")
 
 

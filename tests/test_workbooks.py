@@ -6,6 +6,7 @@ import zipfile
 
 import pytest
 
+from paylens.plans.workbooks import take_in_workbooks
 from paylens.sources import workbooks as W
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -27,18 +28,20 @@ def _esc(s: str) -> str:
 
 def write_workbook(path: str, sheets: dict[str, dict[tuple[int, int], object]]) -> None:
     """A minimal Office Open XML workbook. Text goes to the shared-string
-    table, except text starting with '~', which is written inline; numbers
-    are numeric cells."""
+    table, except text starting with '~', which is written inline in two runs;
+    numbers are numeric cells, truth values boolean ones."""
     shared: list[str] = []
     parts = {}
     for i, (name, cells) in enumerate(sheets.items(), 1):
         rows: dict[int, list[str]] = {}
         for (r, c), v in sorted(cells.items()):
             if isinstance(v, str) and v.startswith("~"):
-                xml = f'<c r="{_ref(r, c)}" t="inlineStr"><is><t>{_esc(v[1:])}</t></is></c>'
+                xml = f'<c r="{_ref(r, c)}" t="inlineStr"><is><r><t>{_esc(v[1:3])}</t></r><r><t>{_esc(v[3:])}</t></r></is></c>'
             elif isinstance(v, str):
                 shared.append(v)
                 xml = f'<c r="{_ref(r, c)}" t="s"><v>{len(shared) - 1}</v></c>'
+            elif isinstance(v, bool):
+                xml = f'<c r="{_ref(r, c)}" t="b"><v>{int(v)}</v></c>'
             else:
                 xml = f'<c r="{_ref(r, c)}"><v>{v}</v></c>'
             rows.setdefault(r, []).append(xml)
@@ -56,64 +59,91 @@ def write_workbook(path: str, sheets: dict[str, dict[tuple[int, int], object]])
             z.writestr(name, xml)
 
 
-# Made-up employers and employees for the test.
-EN_EMPLOYEES = {(7, 1): "company", (7, 2): "job_title", (7, 3): "monthly_salary", (7, 4): "hire_date",
-                (7, 5): "notes",
-                (8, 1): "Acme", (8, 2): "Analyst", (8, 3): 150000, (8, 4): 45292, (8, 5): "extra",
-                (9, 1): "Acme", (9, 2): "~Lead & Co", (9, 3): "200 000,5", (9, 4): "01.02.2020",
-                (11, 2): "Clerk"}
+FIELDS = ("company", "job_title", "monthly_salary", "hire_date")
+HEADINGS = {"en": ("Company", "Job title", "Monthly salary", "Hire date"), "ru": ("Компания", "Должность", "Оклад", "Дата приема")}
+
+# Made-up employers and employees for the test. Columns stand in any order; a second "Job title" and the notes don't count.
+EN_EMPLOYEES = {(7, 1): "Hire\n date ", (7, 2): "Job title", (7, 3): "Company", (7, 5): "Notes", (7, 6): "Job title", (7, 7): "Monthly  salary",
+                (8, 1): 45292, (8, 2): "Analyst", (8, 3): "Acme", (8, 5): "extra", (8, 6): "Zebra", (8, 7): 150000.5,
+                (9, 1): "01.02.2020", (9, 2): "~Lead & Co", (9, 3): True, (9, 7): "200 000,5",
+                (10, 5): "only a note", (11, 2): " Clerk "}
 EN_COMPANY = {(3, 4): "Acme", (4, 4): "Retail", (5, 4): "Local", (6, 4): "100-500", (11, 4): "hr@example.test"}
-RU_EMPLOYEES = {(7, 1): "Company", (7, 2): " JOB_TITLE\n", (8, 1): "Бета", (8, 2): "Инженер"}
+RU_EMPLOYEES = {(7, 1): "Компания", (7, 2): "должность", (7, 3): "Оклад", (8, 1): "Бета", (8, 2): "Инженер"}
 RU_COMPANY = {(3, 4): "Бета"}
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("workbooks"))
-    write_workbook(os.path.join(folder, "acme.xlsx"), {"General Information": EN_COMPANY,
-                                                         "Salary Data": EN_EMPLOYEES, "Empty": {}})
+    acme = os.path.join(folder, "acme.xlsx")
+    write_workbook(acme, {"General Information": EN_COMPANY, "Salary Data": EN_EMPLOYEES, "Empty": {}})
     write_workbook(os.path.join(folder, "beta.XLSM"), {"Общая информация": RU_COMPANY, "Данные": RU_EMPLOYEES})
-    with open(os.path.join(folder, "old.xls"), "wb") as fh:
-        fh.write(b"\xd0\xcf\x11\xe0 legacy")
-    with open(os.path.join(folder, "broken.xlsx"), "wb") as fh:
-        fh.write(b"not a zip")
-    with open(os.path.join(folder, "readme.txt"), "w") as fh:
-        fh.write("not a workbook")
+    write_workbook(os.path.join(folder, "gamma.xlsx"), {"Other": {(1, 1): "x"}})
+    for name, content in (("old.xls", b"\xd0\xcf\x11\xe0 legacy"), ("broken.xlsx", b"not a zip"), ("readme.txt", b"not a workbook")):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    with open(acme, "rb") as whole, open(os.path.join(folder, "cut.xlsx"), "wb") as cut:
+        cut.write(whole.read()[:-100])
     return folder
 
 
 @pytest.fixture(scope="module")
-def cells(spark, folder):
-    return W.read_cells(W.workbook_files(spark, folder)).cache()
+def files(spark, folder):
+    named = W.workbook_files(spark, folder)
+    return named.withColumn("submission_id", named["file_name"])
+
+
+@pytest.fixture(scope="module")
+def cells(files):
+    return W.read_cells(files).cache()
 
 
-def _name(path: str) -> str:
-    return os.path.basename(path)
+@pytest.fixture(scope="module")
+def expected(spark):
+    rows = [(f, i + 1, en, ru) for i, (f, en, ru) in enumerate(zip(FIELDS, HEADINGS["en"], HEADINGS["ru"]))]
+    return spark.createDataFrame(rows, "field string, position int, header_en string, header_ru string")
 
 
 def test_cells_round_trip(cells):
-    got = {(_name(r.path), r.sheet, r.row, r.col, r.value) for r in cells.where("error IS NULL").collect()}
+    got = {tuple(r)[:5] for r in cells.where("ok").collect()}
     want = set()
-    for file, sheets in (("acme.xlsx", {"General Information": EN_COMPANY, "Salary Data": EN_EMPLOYEES,
-                                        "Empty": {}}),
-                         ("beta.XLSM", {"Общая информация": RU_COMPANY, "Данные": RU_EMPLOYEES})):
+    for file, sheets in (("acme.xlsx", {"General Information": EN_COMPANY, "Salary Data": EN_EMPLOYEES, "Empty": {}}),
+                         ("beta.XLSM", {"Общая информация": RU_COMPANY, "Данные": RU_EMPLOYEES}), ("gamma.xlsx", {"Other": {(1, 1): "x"}})):
         for i, (sheet, sheet_cells) in enumerate(sheets.items(), 1):
             want.add((file, sheet, 0, i, None))
             for (r, c), v in sheet_cells.items():
-                text = v[1:] if isinstance(v, str) and v.startswith("~") else str(v)
+                text = v[1:] if isinstance(v, str) and v.startswith("~") else str(v).upper() if isinstance(v, bool) else str(v)
                 want.add((file, sheet, r, c, text))
     assert got == want
 
 
 def test_unreadable_files_are_rows(cells):
-    errors = {_name(r.path): r.error for r in W.unreadable_files(cells).collect()}
-    assert set(errors) == {"old.xls", "broken.xlsx"}
-    assert all(e.startswith("unreadable") for e in errors.values())
+    assert sorted(tuple(r) for r in cells.where("not ok").collect()) == [
+        (name, None, None, None, None, False) for name in ("broken.xlsx", "cut.xlsx", "old.xls")]
+
+
+def test_large_sheets_pass_in_pieces_and_damaged_ones_not_at_all(tmp_path, monkeypatch):
+    monkeypatch.setattr(W, "PIECE", 1000)
+    path = str(tmp_path / "large.xlsx")
+    write_workbook(path, {"Данные": {(r, c): r * c for r in range(1, 1301) for c in range(1, 5)}})
+    with open(path, "rb") as fh:
+        data = fh.read()
+    pieces = list(W._pieces(data))
+    assert [len(p) for p in pieces] == [1000] * 5 + [201]
+    assert [c[3] for p in pieces for c in p][1:] == [str(r * c) for r in range(1, 1301) for c in range(1, 5)]
+    with zipfile.ZipFile(path) as z:
+        parts = {n: z.read(n) for n in z.namelist()}
+    parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"][:-30]
+    with zipfile.ZipFile(path, "w") as z:
+        for name, part in parts.items():
+            z.writestr(name, part)
+    with open(path, "rb") as fh, pytest.raises(W.DAMAGE):
+        next(W._pieces(fh.read()))
 
 
 def test_layout_and_profiles(cells):
-    prof = {_name(r.path): r for r in W.company_profiles(cells).collect()}
-    assert set(prof) == {"acme.xlsx", "beta.XLSM"}
+    prof = {r.submission_id: r for r in W.company_profiles(cells).collect()}
+    assert set(prof) == {"acme.xlsx", "beta.XLSM", "gamma.xlsx"}
     acme, beta = prof["acme.xlsx"], prof["beta.XLSM"]
     assert (acme.lang, list(acme.sheet_names)) == ("en", ["General Information", "Salary Data", "Empty"])
     assert (acme.company, acme.sector, acme.origin, acme.headcount_band) == ("Acme", "Retail", "Local", "100-500")
@@ -121,45 +151,53 @@ def test_layout_and_profiles(cells):
     assert (beta.lang, beta.company, beta.sector) == ("ru", "Бета", None)
 
 
-def test_employee_rows(cells):
-    cols = ["company", "job_title", "monthly_salary", "hire_date"]
-    rows = {(_name(r.path), r.sheet_row): tuple(r[c] for c in cols)
-            for r in W.employee_rows(cells, cols).collect()}
-    assert rows == {
-        ("acme.xlsx", 8): ("Acme", "Analyst", "150000", "01.01.2024"),
-        ("acme.xlsx", 9): ("Acme", "Lead & Co", "200 000,5", "01.02.2020"),
-        ("acme.xlsx", 11): (None, "Clerk", None, None),
-        ("beta.XLSM", 8): ("Бета", "Инженер", None, None),
-    }
+ACME_ROWS = {8: ("Acme", "Analyst", "150000.5", "45292"), 9: ("TRUE", "Lead & Co", "200 000,5", "01.02.2020"), 11: (None, " Clerk ", None, None)}
 
 
-def test_submissions_in_table_layout(spark, folder):
-    cols = ["company", "job_title"]
-    rows, profiles, bad = W.read_submissions(spark, folder, cols)
-    got = rows.collect()
-    assert len(got) == 4 and len({r.row_id for r in got}) == 4
-    assert {(_name(r.submission_id), r.sheet_row, r.job_title) for r in got} == {
-        ("acme.xlsx", 8, "Analyst"), ("acme.xlsx", 9, "Lead & Co"), ("acme.xlsx", 11, "Clerk"),
-        ("beta.XLSM", 8, "Инженер")}
-    again = {r.row_id for r in W.read_submissions(spark, folder, cols)[0].collect()}
-    assert again == {r.row_id for r in got}
-    prof = {r.file_name: r for r in profiles.collect()}
-    assert set(prof) == {"acme.xlsx", "beta.XLSM"} and prof["acme.xlsx"].received_at is not None
-    assert {_name(r.path) for r in bad.collect()} == {"old.xls", "broken.xlsx"}
+def test_employee_rows_follow_their_headings(cells, expected):
+    rows = W.employee_rows(cells, expected)
+    assert rows.columns == ["submission_id", "sheet_row", *FIELDS]
+    assert {(r[0], r[1]): tuple(r)[2:] for r in rows.collect()} == {("acme.xlsx", k): v for k, v in ACME_ROWS.items()}
 
 
-def test_missing_headers(cells):
-    cols = ["company", "job_title", "monthly_salary", "hire_date"]
-    got = {(_name(r.path), r.column) for r in W.missing_headers(cells, cols).collect()}
-    assert got == {("beta.XLSM", "monthly_salary"), ("beta.XLSM", "hire_date")}
+def test_missing_headings(cells, expected):
+    got = sorted(tuple(r) for r in W.missing_headings(cells, expected).collect())
+    assert got == [("beta.XLSM", "hire_date"), ("beta.XLSM", "job_title")] + [("gamma.xlsx", f) for f in sorted(FIELDS)]
 
 
-def test_header_mapping_with_line_breaks(cells):
-    headers = {" COMPANY\n": "company", "Job_Title": "job_title"}
-    rows = {(_name(r.path), r.sheet_row): (r.company, r.job_title)
-            for r in W.employee_rows(cells, ["company", "job_title"], headers).collect()}
-    assert rows[("acme.xlsx", 8)] == ("Acme", "Analyst")
-    assert rows[("beta.XLSM", 8)] == ("Бета", "Инженер")
+def test_submissions_in_table_layout(files, expected):
+    rows, profiles = W.read_submissions(files, expected)
+    got = rows.collect()
+    assert {r.sheet_row for r in got} == set(ACME_ROWS) and len({r.row_id for r in got}) == 3
+    assert {r.row_id for r in W.read_submissions(files, expected)[0].collect()} == {r.row_id for r in got}
+    prof = {r.file_name: r for r in profiles.collect()}
+    assert set(prof) == {"acme.xlsx", "beta.XLSM", "gamma.xlsx"} and prof["acme.xlsx"].received_at is not None
+
+
+def test_one_bad_file_holds_back_only_itself(spark, folder, tmp_path):
+    """The form's columns are those that the checks read; all files but one have something wrong."""
+    fields = ("job_title", "region", "fte", "salaries_per_year", "fixed_pay", "grade", "birth_year", "hire_date", "region_allowance")
+    expected = spark.createDataFrame([(f, i, f, f"{f} ru") for i, f in enumerate(fields)], "field string, position int, header_en string, header_ru string")
+    regions = spark.createDataFrame([("North", "N", True)], "region string, macroregion string, has_allowance boolean")
+    head = {(7, i + 1): f for i, f in enumerate(fields)}
+    good = {(8, 1): "Clerk", (8, 2): "North", (8, 9): 10, (9, 1): "Cook"}
+    books = {"good": (EN_COMPANY, head | good), "row": (EN_COMPANY, head | good | {(9, 3): -1, (9, 2): "North"}),
+             "profile": (EN_COMPANY | {(3, 4): "A C", (5, 4): " - "}, head | good), "heading": ({}, {k: v for k, v in head.items() if v != "fte"} | good)}
+    rows = []
+    for name, (company, employees) in books.items():
+        path = str(tmp_path / f"{name}.xlsx")
+        write_workbook(path, {"General Information": company, "Salary Data": employees})
+        with open(path, "rb") as fh:
+            rows.append((name, fh.read()))
+    files = spark.createDataFrame([*rows, ("damaged", rows[0][1][:500])], "submission_id string, content binary")
+    result = take_in_workbooks(files, expected, regions, str(tmp_path / "out"))
+    assert {r[0]: tuple(r)[1:] for r in result.decisions.collect()} == {
+        "good": (True, [], [], 2, 0, [], True), "row": (True, [], [], 2, 1, ["fte", "region_allowance"], False),
+        "profile": (True, [], ["company", "origin"], 2, 0, [], False), "heading": (True, ["fte"], [], 0, 0, [], False),
+        "damaged": (False, [], [], 0, 0, [], False)}
+    assert [(r.submission_id, r.sheet_row) for r in result.clean.orderBy("sheet_row").collect()] == [("good", 8), ("good", 9)]
+    assert {(r.submission_id, r.sheet_row, *r.profile_errors, *r.failing_columns) for r in result.held.collect()} == {
+        ("row", 8, "fte", "region_allowance"), ("row", 9, "fte", "region_allowance"), ("profile", 8, "company", "origin"), ("profile", 9, "company", "origin")}
 
 
 def test_combine_tables_aligns_by_name(spark):
@@ -168,12 +206,3 @@ def test_combine_tables_aligns_by_name(spark):
     b = spark.createDataFrame([("y", 2), ("y", 2)], "job_title string, row_id long")
     got = sorted(tuple(r) for r in combine_tables([a, b]).select("row_id", "job_title", "fte").collect())
     assert got == [(1, "x", "1.0"), (2, "y", None), (2, "y", None)]
-
-
-def test_employee_rows_by_position(cells):
-    cols = ["company", "job_title"]
-    rows = {(_name(r.path), r.sheet_row): (r.company, r.job_title)
-            for r in W.employee_rows(cells, cols, by_position=True).collect()}
-    assert rows[("acme.xlsx", 8)] == ("Acme", "Analyst")
-    assert rows[("acme.xlsx", 9)] == ("Acme", "Lead & Co")
-    assert rows[("beta.XLSM", 8)] == ("Бета", "Инженер")

@@ -3,7 +3,7 @@ and analyst corrections."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.text import BLANK_NARROW, is_blank, norm_code, strip
@@ -84,20 +84,31 @@ def prior_year_grades(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("row_id", "grade_old", "grade", "origin", "unchanged")
 
 
-def fill_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per submission: rows, rows lacking a function code, filled from history, left for the model."""
-    df = filled_codes(rows_with_history(spark, folder, OLD_CODES))
-    hist = companies_with_history(read_table(spark, folder, "prior_rows")).withColumn("has_history", F.lit(True))
+def fill_counts(df: DataFrame, prior: DataFrame, empty: Column, filled: Column) -> DataFrame:
+    """Per submission: rows, rows ``empty`` at first, those that last year ``filled``, those left for the
+    model, and whether the company (ignoring case) has last year's rows at all."""
+    hist = companies_with_history(prior).withColumn("has_history", F.lit(True))
     df = df.withColumn("company_key", F.lower("company")).join(hist, "company_key", "left")
-    empty = F.col("was_empty")
     return df.groupBy("submission_id").agg(
         F.count(F.lit(1)).alias("total_count"),
         F.count_if(empty).alias("empty_count"),
-        F.count_if(empty & F.col("function_code").isNotNull()).alias("count_past_year"),
-        F.count_if(empty & F.col("function_code").isNull()).alias("count_model"),
+        F.count_if(empty & filled).alias("count_past_year"),
+        F.count_if(empty & ~filled).alias("count_model"),
         F.coalesce(F.max("has_history"), F.lit(False)).alias("has_history"))
 
 
+def fill_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per submission: rows, rows lacking a function code, filled from history, left for the model."""
+    df = filled_codes(rows_with_history(spark, folder, OLD_CODES))
+    return fill_counts(df, read_table(spark, folder, "prior_rows"), F.col("was_empty"), F.col("function_code").isNotNull())
+
+
+def grade_fill_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per submission: rows, rows lacking a grade, filled from history, left for the models."""
+    df = filled_grades(rows_with_history(spark, folder, {"grade": "grade_old"}))
+    return fill_counts(df, read_table(spark, folder, "prior_rows"), F.col("origin") != "client", F.col("origin") == "history")
+
+
 QUEUE_KEY = ("submission_id",) + POSITION_KEY
 
 
@@ -134,13 +145,16 @@ def _trimmed_key(df: DataFrame) -> DataFrame:
     return df.withColumns({k: F.coalesce(strip(k), F.lit("")) for k in QUEUE_KEY})
 
 
+def corrected_grades(rows: DataFrame, fixes: DataFrame) -> DataFrame:
+    """(row_id, model_grade, prefill_grade, row_grade) of all ``rows``: the analysts' grades by queue and the row's own."""
+    rows = _trimmed_key(rows.select("row_id", *QUEUE_KEY, grade_value("grade").alias("row_grade")))
+    winners = K.winning_corrections(_trimmed_key(fixes), QUEUE_KEY, ["grade"], ("row_id", "edited_at", "grade"))
+    return K.with_queue_corrections(rows, winners, QUEUE_KEY, ["grade"]).drop(*QUEUE_KEY)
+
+
 def grade_corrections_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Grades after analyst corrections, and which source each came from."""
-    rows = read_table(spark, folder, "survey_rows").select("row_id", *QUEUE_KEY, "grade")
-    rows = _trimmed_key(rows.withColumn("row_grade", grade_value("grade")).drop("grade"))
-    fixes = _trimmed_key(read_table(spark, folder, "grade_fixes"))
-    winners = K.winning_corrections(fixes, QUEUE_KEY, ["grade"], ("row_id", "edited_at", "grade"))
-    df = K.with_queue_corrections(rows, winners, QUEUE_KEY, ["grade"])
+    df = corrected_grades(read_table(spark, folder, "survey_rows"), read_table(spark, folder, "grade_fixes"))
     source = (F.when(F.col("model_grade").isNotNull(), "model")
               .when(F.col("prefill_grade").isNotNull(), "prefill").otherwise("row"))
     return df.select("row_id", K.corrected("grade", F.col("row_grade")).cast("int").alias("grade"),
@@ -186,7 +200,11 @@ GRADE_QUEUE_KEY = QUEUE_KEY + ("sector", "grade", "class")
 def grade_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Analyst queue of distinct (position, sector, grade, median class) rows."""
     df = filled_grades(rows_with_history(spark, folder, {"grade": "grade_old"}))
-    df = with_profile(df, read_table(spark, folder, "survey_profiles"), ["sector"])
+    return grade_queue(with_profile(df, read_table(spark, folder, "survey_profiles"), ["sector"]))
+
+
+def grade_queue(df: DataFrame) -> DataFrame:
+    """The grade queue of rows that carry ``grade``, ``grade_old``, ``unchanged`` and the company's sector."""
     df = with_median_class(df)
     df = df.withColumn("queue", F.when(F.col("grade").isNotNull(), "prefill").otherwise("model"))
     carry = ["bp", "median", "group_id", "grade_old", "unchanged"]

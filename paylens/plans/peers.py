@@ -13,7 +13,7 @@ from paylens.operators.peers import group_median, long_metrics
 from paylens.operators.ranking import exact_percentiles
 from paylens.operators.fields import grade_value
 from paylens.plans import sqltext as q
-from paylens.plans.profiles import with_profile
+from paylens.plans.profiles import latest_submissions, with_profile
 from paylens.session import cut_lineage
 from paylens.sources.tables import DEPARTMENTS, read_table
 
@@ -140,6 +140,25 @@ def market_pay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
                       "n_rows", "p25", "p50", "p75")
 
 
+def company_vs_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Each participating company's median base pay and total cash per role and grade beside the market's quartiles.
+
+    Only a company's latest workbook counts. Its own pay is part of the market.
+    """
+    chosen = latest_submissions(read_table(spark, folder, "survey_profiles")).select("submission_id", "company")
+    rows = read_table(spark, folder, "survey_rows").drop("company").join(chosen, "submission_id")
+    pay = with_pay_elements(rows).withColumns({"role_code": role_code_expr(), "grade": grade_value("grade")})
+    pay = pay.where(F.col("role_code").isNotNull() & F.col("grade").isNotNull())
+    values = cut_lineage(long_metrics(pay, ["company", "role_code", "grade"], ["bp", "tc"]).where(F.col("value").isNotNull()))
+    job = ["role_code", "grade", "metric"]
+    own = exact_percentiles(values, ["company", *job], "value", {"median": 0.5})
+    market = exact_percentiles(values, job, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, count_col="__n")
+    own = cut_lineage(own)
+    companies = own.groupBy(*job).agg(F.count("*").alias("n_companies"))
+    out = own.join(market.join(companies, job), job)
+    return out.select("company", *job, "n", "median", "n_companies", "p25", "p50", "p75", F.try_divide("median", "p50").alias("to_market"))
+
+
 def approx_market_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate base-pay quartiles per grade across all submissions (rank error 0.01%)."""
     rows = read_table(spark, folder, "survey_rows")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.text import BLANK_GENERAL, is_blank, strip
+from paylens.operators.answers import EMPLOYEE_ANSWERS, translate_answers, unlisted_answers
 from paylens.plans import sqltext as q
 from paylens.sources.tables import read_table
 from paylens.sources.workbooks import SHEETS, WORKBOOK_EXTENSIONS
@@ -51,6 +52,17 @@ def company_profile_check(spark: SparkSession, folder: str) -> DataFrame:
     return out.where("failed").select("submission_id", "field", "rule")
 
 
+def profile_vocabulary_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile answers for sector, origin, headcount and revenue that the survey form doesn't offer."""
+    return unlisted_answers(read_table(spark, folder, "survey_profiles"))
+
+
+def translated_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed answers of every row, those of English workbooks in Russian."""
+    rows = with_profile(read_table(spark, folder, "survey_rows"), read_table(spark, folder, "survey_profiles"), ["lang"])
+    return translate_answers(rows.select("row_id", "lang", *EMPLOYEE_ANSWERS)).drop("lang")
+
+
 def company_profile_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per company, the first non-null value of each profile field, by submission id."""
     prof = read_table(spark, folder, "survey_profiles").withColumn("company", strip("company"))

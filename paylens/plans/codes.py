@@ -286,6 +286,13 @@ SELECT submission_id, count(*) AS total_count, count_if(was_empty) AS empty_coun
   coalesce(bool_or(lower(company) IN (SELECT lower(company) FROM prior_rows)), false) AS has_history
 FROM filled GROUP BY submission_id"""
 
+GRADE_FILL_STATISTICS_SQL = _FILLED + """
+SELECT submission_id, count(*) AS total_count, count_if(grade_now IS NULL) AS empty_count,
+  count_if(grade_now IS NULL AND grade_old IS NOT NULL) AS count_past_year,
+  count_if(grade_now IS NULL AND grade_old IS NULL) AS count_model,
+  coalesce(bool_or(lower(company) IN (SELECT lower(company) FROM prior_rows)), false) AS has_history
+FROM filled GROUP BY submission_id"""
+
 _QUEUE_KEY = ("submission_id",) + q.POSITION
 
 CODE_REVIEW_QUEUE_SQL = _FILLED + f"""

@@ -13,7 +13,7 @@ from paylens.operators.peers import group_median, long_metrics
 from paylens.operators.ranking import exact_percentiles
 from paylens.operators.fields import grade_value
 from paylens.plans import sqltext as q
-from paylens.plans.profiles import latest_submissions, with_profile
+from paylens.plans.profiles import LATEST_SUBMISSION_PER_COMPANY_SQL, latest_submissions, with_profile
 from paylens.session import cut_lineage
 from paylens.sources.tables import DEPARTMENTS, read_table
 
@@ -258,6 +258,16 @@ SELECT role_code, grade, metric, count(DISTINCT company) AS n_companies, count(v
   quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75
 FROM st GROUP BY role_code, grade, metric"""
 
+COMPANY_VS_MARKET_SQL = _WITH_PAY + f""",
+latest AS ({LATEST_SUBMISSION_PER_COMPANY_SQL}),
+st AS (SELECT l.company, role_code, grade_v AS grade, m.metric, m.value FROM rp JOIN latest l USING (submission_id),
+       LATERAL (SELECT 'bp' AS metric, bp AS value UNION ALL SELECT 'tc', tc) m
+       WHERE grade_v IS NOT NULL AND role_code IS NOT NULL AND m.value IS NOT NULL),
+market AS (SELECT role_code, grade, metric, count(DISTINCT company) AS n_companies, quantile_cont(value, 0.25) AS p25,
+           quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75 FROM st GROUP BY ALL),
+own AS (SELECT company, role_code, grade, metric, count(*) AS n, median(value) AS median FROM st GROUP BY ALL)
+SELECT *, CASE WHEN p50 <> 0 THEN median / p50 END AS to_market FROM own JOIN market USING (role_code, grade, metric)"""
+
 _BAND_UNPIVOT = " UNION ALL ".join(
     f"SELECT grade, '{m}' AS metric, {m}_min AS lo, {m}_max AS hi FROM grade_bands" for m in BAND_METRICS)
 PAY_BAND_BREACHES_SQL = _WITH_PAY + f""",

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,13 +27,26 @@ from paylens.llm.words import slices
 from paylens.session import ship_library
 
 END_ID = 0
+# A text that the vocabulary knows as one token, and its id. The rank file has no entry for it.
+WHOLE_TEXT, WHOLE_ID = "<|endoftext|>", 50256
+
+
+def document_ids(ranks: bytes, texts: pa.Array) -> list[np.ndarray]:
+    """The token ids of each text; null is the empty text."""
+    tokenizer = tokenizer_of(ranks)
+    ids = tokenizer.encode(texts)
+    for i in np.flatnonzero(pc.fill_null(pc.match_substring(texts, WHOLE_TEXT), False).to_numpy(zero_copy_only=False)):
+        parts = tokenizer.encode(pa.array(texts[i].as_py().split(WHOLE_TEXT), texts.type))
+        ids[i] = np.concatenate([parts[0], *[np.concatenate([[WHOLE_ID], part]) for part in parts[1:]]]).astype(np.uint32)
+    return ids
+
 
 def _pieces(ranks: bytes, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in slices(batches, "text"):
             rows = []
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), tokenizer_of(ranks).encode(batch.column("text"))):
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), document_ids(ranks, batch.column("text"))):
                 ids = found.astype("<u4").tobytes() + END_ID.to_bytes(4, "little")
                 total = len(ids) // 4
                 start, end, piece = 0, total % capacity or capacity, 0

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from paylens.llm import archive, chat, contamination, language_model, near_copies, packing, quality, repeats, substrings, toxicity
 from paylens.llm.store import new_folder
@@ -107,6 +108,16 @@ def test_lookup_stride_leaves_a_shared_shingle_in_every_similar_window():
             assert stride == 1 or size // stride > (size + 1e-9) // 9
 
 
+def test_document_ids_equal_the_tokenizer_file(texts, ranks_file):
+    tokenizer = Tokenizer.from_file(ranks_file.replace(".tiktoken", ".json"))
+    with open(ranks_file, "rb") as fh:
+        ranks = fh.read()
+    end = packing.WHOLE_TEXT
+    column = [*texts, end, f"a {end} b{end}{end}\n", f"{end[:-1]} >", f"it's{end}'s  é {end} ", None]
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in column]
+    assert [ids.tolist() for ids in packing.document_ids(ranks, pa.array(column))] == want
+
+
 def test_packing_keeps_every_id_and_fills_sequences(spark, docs, texts, ranks_file):
     rows = packing.pack_documents(docs, ranks_file, new_folder(spark, "packing"), capacity=128).collect()
     encode = tokenizer_of(open(ranks_file, "rb").read()).encoding.encode_ordinary

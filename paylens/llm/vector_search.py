@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from paylens.llm.store import new_folder, written
 from paylens.session import ship_library
 
-LEAST_IN_CHUNK, MOST_IN_CHUNK, QUERY_BLOCK = 1 << 13, 1 << 18, 512
+LEAST_IN_CHUNK, QUERY_BLOCK = 1 << 13, 2048
+# Numbers in the vectors of one chunk, at most (4 or 8 bytes each).
+CHUNK_NUMBERS = 1 << 24
 # Vectors compared in one step: keeps the arrays of a step within about 50 MB.
 STEP_VECTORS, STEP_QUERIES = 1 << 14, 64
 # Width of the error bound in standard deviations; a true match falls outside once in about a thousand times.
 BOUND = 3.0
 QUERY_BITS = 4
+LEAST_SIGNS = 128
 
 
 def rotation(size: int, seed: int = 1) -> np.ndarray:
@@ -38,9 +41,14 @@ def rotation(size: int, seed: int = 1) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def code_size(dimensions: int) -> int:
+    """How many signs a vector gets: one per dimension, in whole 64-bit words, and enough for a useful bound."""
+    return max(LEAST_SIGNS, dimensions + -dimensions % 64)
+
+
 def _padded(vectors: np.ndarray) -> np.ndarray:
-    """Zeros appended until the signs of a vector fill whole 64-bit words."""
-    return np.pad(vectors, ((0, 0), (0, -vectors.shape[1] % 64)))
+    """Zeros appended up to the size of the code; the rotation spreads the vector over all places."""
+    return np.pad(vectors, ((0, 0), (0, code_size(vectors.shape[1]) - vectors.shape[1])))
 
 
 def encode(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,16 +72,21 @@ def estimate(codes: np.ndarray, length: np.ndarray, fit: np.ndarray, queries: np
     level = np.rint((turned - low) / width).astype(np.uint8)
     planes = [np.packbits(level >> b & 1, axis=1).view(np.uint64) for b in range(QUERY_BITS)]
     ones = np.bitwise_count(codes).sum(axis=1, dtype=np.int32)
-    dot = np.zeros((len(queries), len(codes)), np.int32)
+    dot = np.zeros((len(queries), len(codes)), np.uint16 if size < 4096 else np.uint32)
     for b, plane in enumerate(planes):
         for word in range(codes.shape[1]):
-            dot += np.bitwise_count(plane[:, word, None] & codes[None, :, word]).astype(np.int32) << b
-    rounded = level.sum(axis=1, dtype=np.int64)[:, None] * width + size * low
-    signed = (2 * (dot * width + ones * low) - rounded) / np.sqrt(size)
-    scale = length / fit
-    spread = np.sqrt(np.maximum(1 - fit ** 2, 0) / max(size - 1, 1))
-    reach = np.linalg.norm(turned, axis=1)[:, None] * spread + width / np.sqrt(12)
-    return signed * scale + (queries @ centre)[:, None], BOUND * reach * scale
+            dot += np.multiply(np.bitwise_count(plane[:, word, None] & codes[None, :, word]), 1 << b, dtype=dot.dtype)
+    # The estimate is linear in the bit counts: 2 * (dot * width + ones * low) less the query's own sum, and scaled.
+    scale = length / fit / np.sqrt(size)
+    own_sum = level.sum(axis=1, dtype=np.int64)[:, None] * width + size * low
+    guess = dot * (2 * width).astype(np.float32)
+    guess += (2 * low).astype(np.float32) * ones.astype(np.float32) - own_sum.astype(np.float32)
+    guess *= scale.astype(np.float32)
+    guess += (queries @ centre)[:, None].astype(np.float32)
+    spread = np.sqrt(np.maximum(1 - fit ** 2, 0) / max(size - 1, 1)) * length / fit
+    error = np.linalg.norm(turned, axis=1)[:, None].astype(np.float32) * (BOUND * spread).astype(np.float32)
+    error += (BOUND * width / np.sqrt(12)).astype(np.float32) * (length / fit).astype(np.float32)
+    return guess, error
 
 
 def _best(score: np.ndarray, ids: np.ndarray, keep: int) -> np.ndarray:
@@ -83,22 +96,26 @@ def _best(score: np.ndarray, ids: np.ndarray, keep: int) -> np.ndarray:
 def search_chunk(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, centre: np.ndarray,
                  keep: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query, places, scores) of each query's ``keep`` nearest vectors; equal scores by smaller id."""
-    turn = rotation(vectors.shape[1] + -vectors.shape[1] % 64)
+    turn = rotation(code_size(vectors.shape[1]))
     parts = [(a, *encode(vectors[a:a + STEP_VECTORS].astype(np.float64), centre, turn)) for a in range(0, len(vectors), STEP_VECTORS)]
     for first in range(0, len(queries), STEP_QUERIES):
         some = queries[first:first + STEP_QUERIES].astype(np.float64)
         found = [(np.empty(0, np.int64), np.empty(0)) for _ in some]
         for start, codes, length, fit in parts:
             guess, error = estimate(codes, length, fit, some, centre, turn)
+            error += guess
             for i, query in enumerate(some):
                 places, scores = found[i]
-                first_near = np.empty(0, np.int64)
-                weakest = scores[-1] if len(places) == keep else -np.inf
-                if len(places) < keep < len(codes):  # the best guesses set a first limit
-                    first_near = start + np.argpartition(-guess[i], keep)[:keep]
-                    weakest = (vectors[first_near].astype(np.float64) @ query).min()
-                near = np.union1d(first_near, start + np.flatnonzero(guess[i] + error[i] >= weakest))
+                near = error[i] >= (scores[-1] if len(places) == keep else -np.inf)
+                if len(places) < keep < len(codes):  # no weakest match yet: the best guesses give one
+                    first_near = np.argpartition(-guess[i], keep)[:keep]
+                    near = error[i] >= (vectors[start + first_near].astype(np.float64) @ query).min()
+                    near[first_near] = True
+                near = start + np.flatnonzero(near)
                 exact = np.einsum("ij,j->i", vectors[near].astype(np.float64), query)
+                if len(near) > keep:
+                    good = exact >= np.partition(exact, -keep)[-keep]
+                    near, exact = near[good], exact[good]
                 places, scores = np.concatenate([places, near]), np.concatenate([scores, exact])
                 best = _best(scores, ids[places], keep)
                 found[i] = places[best], scores[best]
@@ -162,9 +179,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, folder: str, k: int =
                     os.path.join(folder, "asked"))
     queries = written(index.select("key", "vector").join(asked.select("key").distinct(), "key"), os.path.join(folder, "queries"))
 
-    n = index.count()
+    n, first = index.count(), index.select(F.size("vector")).first()
+    most = max(LEAST_IN_CHUNK // 4, CHUNK_NUMBERS // (first[0] if first else 1))
     # Chunks grow with the root of the table: neither their number nor their size gets out of hand.
-    chunks = 1 + n // min(MOST_IN_CHUNK, LEAST_IN_CHUNK + 32 * math.isqrt(n))
+    chunks = 1 + n // min(most, LEAST_IN_CHUNK + 32 * math.isqrt(n))
     blocks = 1 + asked.count() // QUERY_BLOCK
     total = index.select(F.posexplode("vector").alias("at", "x")).groupBy("at").agg(F.avg("x").alias("x")).collect()
     centre = [r["x"] for r in sorted(total)]  # one number for each dimension

@@ -86,7 +86,7 @@ def nearest_by_hand(rows, query, k):
 @pytest.mark.parametrize("size", [3, 64, 100])
 def test_vector_search_recall(spark, monkeypatch, size):
     """Over several chunks and blocks; the vectors lie around three centres and differ in length."""
-    for name, value in (("LEAST_IN_CHUNK", 300), ("MOST_IN_CHUNK", 400), ("QUERY_BLOCK", 100)):
+    for name, value in (("LEAST_IN_CHUNK", 300), ("CHUNK_NUMBERS", 400 * size), ("QUERY_BLOCK", 100), ("STEP_VECTORS", 150)):
         monkeypatch.setattr(vector_search, name, value)
     rng = np.random.default_rng(size)
     vectors = (rng.standard_normal((900, size)) + 3 * rng.standard_normal((3, size))[rng.integers(0, 3, 900)]) * rng.uniform(0.5, 2, (900, 1))

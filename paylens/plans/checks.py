@@ -3,11 +3,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.numbers import parse_number
-from paylens.functions.text import BLANK_GENERAL, BLANK_TITLE, is_blank, is_empty, is_yes
+from paylens.functions.text import BLANK_GENERAL, BLANK_TITLE, is_blank, is_empty, is_yes, strip
 from paylens.operators import fields as R
 from paylens.operators.joins import bounded_broadcast
 from paylens.operators.ranking import rank_within
@@ -141,6 +141,12 @@ def employee_id_repair(spark: SparkSession, folder: str) -> DataFrame:
         "row_id", "submission_id", "original", "employee_id", "replaced")
 
 
+def id_number(c: str) -> Column:
+    """A whole number typed as an id (``12`` or ``12.0``), else null."""
+    digits = F.regexp_extract(strip(c), r"^([0-9]+)(\.0)?$", 1)
+    return F.when(digits != "", digits.try_cast("long"))
+
+
 def repair_employee_ids(rows: DataFrame, scope: str = "submission_id") -> DataFrame:
     """Add ``original``, ``employee_id`` (long) and ``replaced`` to ``rows``.
 
@@ -149,9 +155,7 @@ def repair_employee_ids(rows: DataFrame, scope: str = "submission_id") -> DataFr
     distributed rank, so a workbook with a third of all rows is still spread
     over the cluster.
     """
-    text = F.regexp_replace(F.col("employee_id"), r"(?U)^\s+|\s+$", "")
-    digits = F.regexp_extract(text, r"^([0-9]+)(\.0)?$", 1)
-    ids = rows.select(scope, "row_id", F.when(digits != "", digits.try_cast("long")).alias("__id"))
+    ids = rows.select(scope, "row_id", id_number("employee_id").alias("__id"))
     first_use = ids.where(F.col("__id").isNotNull()).groupBy(scope, "__id").agg(F.min("row_id").alias("__first"))
     ids = ids.join(first_use, [scope, "__id"], "left")
     ids = ids.withColumn("replaced", F.col("__first").isNull() | (F.col("__first") != F.col("row_id")))

@@ -12,6 +12,7 @@ from paylens.operators.pay import with_pay_elements
 from paylens.operators.peers import group_median, long_metrics
 from paylens.operators.ranking import exact_percentiles
 from paylens.operators.fields import grade_value
+from paylens.operators.vocab import label_columns
 from paylens.plans import sqltext as q
 from paylens.plans.profiles import LATEST_SUBMISSION_PER_COMPANY_SQL, latest_submissions, with_profile
 from paylens.session import cut_lineage
@@ -159,6 +160,30 @@ def company_vs_market(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("company", *job, "n", "median", "n_companies", "p25", "p50", "p75", F.try_divide("median", "p50").alias("to_market"))
 
 
+def gender_pay_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much less the median woman of a company earns than the median man: overall, and within the same role and grade.
+
+    A company's latest workbook counts. The matched gap averages the gaps of all roles and grades that have both,
+    weighted by their women.
+    """
+    chosen = latest_submissions(read_table(spark, folder, "survey_profiles")).select("submission_id", "company")
+    rows = read_table(spark, folder, "survey_rows").drop("company").join(chosen, "submission_id")
+    paid = with_pay_elements(rows).where("bp is not null").select(
+        "company", "gender", "bp", role_code_expr().alias("role_code"), grade_value("grade").alias("grade"))
+    known = cut_lineage(label_columns(paid, {"gender": "gender"}).where("__label_gender is not null").select(
+        "company", "role_code", "grade", "bp", F.col("__label_gender").alias("label")))
+
+    def gaps(rows: DataFrame, keys: list[str]) -> DataFrame:
+        medians = exact_percentiles(rows, [*keys, "label"], "bp", {"median": 0.5})
+        of = lambda label, value: F.max(F.when(F.col("label") == label, F.col(value)))
+        both = medians.groupBy(*keys).agg(of("Ж", "n").alias("women"), of("М", "n").alias("men"), of("Ж", "median").alias("w"), of("М", "median").alias("m"))
+        return both.select(*keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("women", "men")], (1 - F.try_divide("w", "m")).alias("gap"))
+
+    matched = gaps(known.where("role_code is not null and grade is not null"), ["company", "role_code", "grade"]).where("gap is not null")
+    matched = matched.groupBy("company").agg((F.sum(F.col("gap") * F.col("women")) / F.sum("women")).alias("matched_gap"))
+    return gaps(known, ["company"]).join(matched, "company", "left")
+
+
 def approx_market_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate base-pay quartiles per grade across all submissions (rank error 0.01%)."""
     rows = read_table(spark, folder, "survey_rows")

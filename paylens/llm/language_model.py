@@ -2,8 +2,9 @@
 
 Counting deals words and word triples out to blocks by hash, merged per task before the shuffle. Triples go by
 their first two words, so no block holds more than the vocabulary for any of them; each block then tells the pair
-blocks how many different words came before each pair. Each block becomes sorted arrays in the shared folder;
-scoring tasks map these files into memory, so a worker holds only the pages it touches, whatever the size of the model.
+blocks how many different words came before each pair. Each block becomes one file of sorted arrays per table in the
+shared folder; scoring tasks map each file into memory once and keep it mapped, so a worker holds only the pages it
+touches, whatever the size of the model.
 
 Words seen fewer than ``MIN_COUNT`` times share one rare-word class, whose probability is spread evenly over them and
 one unseen word. Every triple and pair counts, those seen once too: each count gives up its own discount to the
@@ -12,7 +13,10 @@ lower order. A text's first word has only the start before it, so its pairs keep
 
 from __future__ import annotations
 
+import math
+import mmap
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -31,6 +35,7 @@ from paylens.session import ship_library
 MIN_COUNT = 2
 BLOCK_BYTES = 12_000_000
 CHUNK_WORDS = 3_000_000
+ALIGNED = 64  # arrays in a file begin at multiples of this
 SHORT = 16  # contexts with more followers than this have their sums stored, others are summed when needed
 
 END = np.uint64(1)  # the hash that stands for the end of a text
@@ -46,18 +51,45 @@ def _local(folder: str) -> str:
     return url.path
 
 
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array so that a repeated task replaces the file as a whole."""
+def _save(folder: str, name: str, *arrays: np.ndarray) -> None:
+    """Write arrays one after the other, so that a repeated task replaces the file as a whole."""
     path = os.path.join(_local(folder), name)
     part = f"{path}.{uuid.uuid4().hex}"
     with open(part, "wb") as f:
-        np.save(f, array)
+        for array in arrays:
+            np.save(f, np.ascontiguousarray(array))
+            f.write(bytes(-f.tell() % ALIGNED))
     os.replace(part, path)
 
 
-@lru_cache(maxsize=2048)
-def _mapped(folder: str, name: str) -> np.ndarray:
-    return np.load(os.path.join(_local(folder), name), mmap_mode="r")
+def _map(path: str) -> list[np.ndarray]:
+    """The arrays of a file that ``_save`` wrote; none if there is no such file."""
+    if not os.path.exists(path):
+        return []
+    arrays = []
+    with open(path, "rb") as f:
+        # A mapping outlives its file descriptor, of which a process has few.
+        memory = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ, **({"trackfd": False} if sys.version_info >= (3, 13) else {}))
+        while f.tell() < len(memory):
+            np.lib.format.read_magic(f)
+            shape, _, kind = np.lib.format.read_array_header_1_0(f)
+            arrays.append(np.frombuffer(memory, kind, math.prod(shape), f.tell()).reshape(shape))
+            end = f.tell() + arrays[-1].nbytes
+            f.seek(end + -end % ALIGNED)
+    return arrays
+
+
+@lru_cache(maxsize=2)
+def _maps(folder: str) -> dict[str, list[np.ndarray]]:
+    """What is mapped of a model so far. Every text needs nearly every block, so none is given up before the model is."""
+    return {}
+
+
+def _mapped(folder: str, name: str) -> list[np.ndarray]:
+    maps = _maps(folder)
+    if name not in maps:
+        maps[name] = _map(os.path.join(_local(folder), name))
+    return maps[name]
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,23 +111,26 @@ def _grouped(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tup
     return contexts[new], np.searchsorted(keys, np.arange(new.sum() + 1, dtype=np.uint64) << _HALF), (keys & _LOW).astype(np.uint32), counts
 
 
-def _look_up(folder: str, block_of: Callable, n_blocks: int, keys: np.ndarray, key_file: str, files: list[str]) -> list[np.ndarray]:
+def _narrow(block: np.ndarray, n_blocks: int) -> np.ndarray:
+    """Block numbers in two bytes if they fit, which sort many times faster."""
+    return block.astype(np.uint16 if n_blocks <= 1 << 16 else np.int64)
+
+
+def _look_up(folder: str, block_of: Callable, n_blocks: int, keys: np.ndarray, name: str, n_values: int) -> list[np.ndarray]:
     """For each key the values stored with it in its block, 0 if it is not there."""
     distinct, back = np.unique(keys, return_inverse=True)
-    found = [np.zeros(len(distinct), np.int64) for _ in files]
-    block = block_of(distinct).astype(np.int64)
+    found = [np.zeros(len(distinct), np.int64) for _ in range(n_values)]
+    block = _narrow(block_of(distinct), n_blocks)
     order = np.argsort(block, kind="stable")
     cuts = np.searchsorted(block[order], np.arange(n_blocks + 1))
-    for b in range(n_blocks):
+    for b in np.flatnonzero(np.diff(cuts)):
         mine = order[cuts[b]:cuts[b + 1]]
-        if not len(mine) or not os.path.exists(os.path.join(_local(folder), f"{key_file}-{b}.npy")):
-            continue
-        stored = _mapped(folder, f"{key_file}-{b}.npy")
+        stored, *values = _mapped(folder, f"{name}-{b}.npy") or [()]
         if len(stored):
             place = np.minimum(np.searchsorted(stored, distinct[mine]), len(stored) - 1)
             hit = stored[place] == distinct[mine]
-            for out, name in zip(found, files):
-                out[mine[hit]] = _mapped(folder, f"{name}-{b}.npy")[place[hit]]
+            for out, value in zip(found, values):
+                out[mine[hit]] = value[place[hit]]
     return [f[back] for f in found]
 
 
@@ -107,6 +142,7 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _dealt(block: np.ndarray, n_blocks: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    block = _narrow(block, n_blocks)
     order = np.argsort(block, kind="stable")
     cuts = np.searchsorted(block[order], np.arange(n_blocks + 1))
     full = np.flatnonzero(np.diff(cuts))
@@ -125,7 +161,7 @@ _PACKED = "block int, n int, packed binary"
 def _packed(n_blocks: int, contexts: np.ndarray, starts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Grouped followers dealt out by context. Equal bytes of the numbers lie together, as most high ones are 0 and compress well."""
     contexts = np.repeat(contexts, np.diff(starts))
-    block = mixed(contexts) % np.uint64(n_blocks)
+    block = _narrow(mixed(contexts) % np.uint64(n_blocks), n_blocks)
     order = np.argsort(block, kind="stable")
     cuts = np.searchsorted(block[order], np.arange(n_blocks + 1))
     full = np.flatnonzero(np.diff(cuts))
@@ -213,7 +249,7 @@ class LanguageModel:
 
     def ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Model id and training count of each word."""
-        ids, counts = _look_up(self.folder, self.word_block, self.n_blocks, hashes, "words", ["word_ids", "word_counts"])
+        ids, counts = _look_up(self.folder, self.word_block, self.n_blocks, hashes, "words", 2)
         return np.where(counts >= MIN_COUNT, ids.astype(np.uint64), RARE), counts
 
     def triples(self, hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -230,12 +266,10 @@ class LanguageModel:
 def _word_arrays(folder: str, n_blocks: int):
     def run(table: pa.Table) -> pa.Table:
         block, keys, counts = _merged(table)
-        _save(folder, f"words-{block}.npy", keys)
-        _save(folder, f"word_counts-{block}.npy", counts)
         # Ids interleave the blocks, so each block can number its words alone. Frequent words get small ids, which compress well.
         ids = np.empty(len(keys), np.int64)
         ids[np.argsort(-counts, kind="stable")] = np.arange(len(keys)) * n_blocks + block
-        _save(folder, f"word_ids-{block}.npy", ids)
+        _save(folder, f"words-{block}.npy", keys, ids, counts)
         return pa.table({"tokens": [int(counts.sum())], "types": [len(keys)], "rare": [int((counts < MIN_COUNT).sum())]})
     return run
 
@@ -244,9 +278,8 @@ def _save_followers(folder: str, level: str, block: int, contexts: np.ndarray, s
     """Counts take a byte each, those of 255 or more are stored again in full."""
     large = np.flatnonzero(counts >= 255)
     busy = np.flatnonzero(np.diff(starts) > SHORT)
-    for name, array in (("contexts", contexts), ("starts", starts.astype(np.uint32)), ("words", words), ("counts", np.minimum(counts, 255).astype(np.uint8)),
-                        ("large", large), ("large_counts", counts[large]), ("busy", busy), ("busy_sums", _sums(counts, starts[:-1])[:, busy])):
-        _save(folder, f"{level}_{name}-{block}.npy", array)
+    _save(folder, f"{level}-{block}.npy", contexts, starts.astype(np.uint32), words, np.minimum(counts, 255).astype(np.uint8),
+          large, counts[large], busy, _sums(counts, starts[:-1])[:, busy])
 
 
 def _sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -294,8 +327,7 @@ def _pair_arrays(folder: str, model: LanguageModel):
 def _lower_arrays(folder: str):
     def run(table: pa.Table) -> pa.Table:
         block, ids, n = _merged(table)
-        _save(folder, f"followers-{block}.npy", ids)
-        _save(folder, f"predecessors-{block}.npy", n)
+        _save(folder, f"followers-{block}.npy", ids, n)
         return pa.table({"total": [int(n.sum())], "words": [len(n)]} | {f"n{k}": [int((n == k).sum())] for k in (1, 2, 3, 4)})
     return run
 
@@ -346,59 +378,75 @@ def _place(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.nda
     return found
 
 
-def _followers(model: LanguageModel, level: str, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word followed its context, and the sums over all that followed it."""
-    distinct, back = np.unique(contexts, return_inverse=True)
-    block = (mixed(distinct) % np.uint64(model.n_blocks)).astype(np.int64)
-    by_block, word_by_block = np.argsort(block, kind="stable"), np.argsort(block[back], kind="stable")
-    cuts, word_cuts = (np.searchsorted(b, np.arange(model.n_blocks + 1)) for b in (block[by_block], block[back][word_by_block]))
-    low, high = np.zeros((2, len(distinct)), np.int64)
-    sums, found = np.zeros((4, len(distinct)), np.int64), np.zeros(len(words), np.int64)
-    for b in range(model.n_blocks):
-        mine = by_block[cuts[b]:cuts[b + 1]]
-        if not len(mine) or not os.path.exists(os.path.join(_local(model.folder), f"{level}_busy_sums-{b}.npy")):
-            continue
-        array = lambda name: _mapped(model.folder, f"{level}_{name}-{b}.npy")
-        stored, starts, small = array("contexts"), array("starts"), array("counts")
-        if not len(stored):
+def _followers(model: LanguageModel, level: str, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each word followed its context, the context's place in the last result, and the sums over all that followed each context."""
+    order = np.argsort(contexts)
+    block = _narrow(mixed(contexts[order]) % np.uint64(model.n_blocks), model.n_blocks)
+    by_block = np.argsort(block, kind="stable")
+    order, block = order[by_block], block[by_block]
+    contexts, words = contexts[order], words[order]
+    new = np.concatenate([[True], contexts[1:] != contexts[:-1]])
+    first = np.flatnonzero(new)
+    which = np.cumsum(new) - 1
+    cuts = np.searchsorted(block[first], np.arange(model.n_blocks + 1))
+    word_cuts = np.append(first, len(words))[cuts]
+    sums, found = np.zeros((4, len(first)), np.int64), np.zeros(len(words), np.int64)
+    for b in np.flatnonzero(np.diff(cuts)):
+        arrays = _mapped(model.folder, f"{level}-{b}.npy")
+        if not arrays or not len(arrays[0]):
             continue
+        stored, starts, followers, small, large, large_counts, busy_ones, busy_sums = arrays
 
         def counts(at: np.ndarray) -> np.ndarray:
             n = small[at].astype(np.int64)
             full = np.flatnonzero(n == 255)
             if len(full):
-                n[full] = array("large_counts")[np.searchsorted(array("large"), at[full])]
+                n[full] = large_counts[np.searchsorted(large, at[full])]
             return n
 
-        at = np.minimum(np.searchsorted(stored, distinct[mine]), len(stored) - 1)
-        hit = stored[at] == distinct[mine]
-        mine, at = mine[hit], at[hit]
-        low[mine], high[mine] = starts[at], starts[at + 1]
-        size = high[mine] - low[mine]
+        mine = contexts[first[cuts[b]:cuts[b + 1]]]
+        at = np.minimum(np.searchsorted(stored, mine), len(stored) - 1)
+        hit = stored[at] == mine
+        low = starts[at].astype(np.int64)
+        size = np.where(hit, starts[at + 1] - low, 0)
         busy = size > SHORT
-        sums[:, mine[busy]] = array("busy_sums")[:, np.searchsorted(array("busy"), at[busy])]
-        mine, size = mine[~busy], size[~busy]
-        begins = np.cumsum(size) - size
-        sums[:, mine] = _sums(counts(np.repeat(low[mine] - begins, size) + np.arange(size.sum())), begins)
-
-        mine = word_by_block[word_cuts[b]:word_cuts[b + 1]]
-        place = _place(array("words"), low[back[mine]], high[back[mine]], words[mine])
-        found[mine[place >= 0]] = counts(place[place >= 0])
-    return found, sums[:, back]
-
-
-def _interpolated(count: np.ndarray, sums: np.ndarray, d: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        my_sums, my_words, of = sums[:, cuts[b]:cuts[b + 1]], words[word_cuts[b]:word_cuts[b + 1]], which[word_cuts[b]:word_cuts[b + 1]] - cuts[b]
+        my_found = found[word_cuts[b]:word_cuts[b + 1]]
+        my_sums[:, busy] = busy_sums[:, np.searchsorted(busy_ones, at[busy])]
+        among_many = np.flatnonzero(busy[of])
+        place = _place(followers, low[of[among_many]], (low + size)[of[among_many]], my_words[among_many])
+        my_found[among_many[place >= 0]] = counts(place[place >= 0])
+
+        # All followers of the other contexts are read for their sums, so words are looked up among these.
+        short = np.flatnonzero(hit & ~busy)
+        if len(short):
+            n = size[short]
+            begins = np.cumsum(n) - n
+            at = np.repeat(low[short] - begins, n) + np.arange(n.sum())
+            n_each = counts(at)
+            my_sums[:, short] = _sums(n_each, begins)
+            keys = np.repeat(short.astype(np.uint64), n) << _HALF | followers[at]
+            among_few = np.flatnonzero((hit & ~busy)[of])
+            wanted = of[among_few].astype(np.uint64) << _HALF | my_words[among_few]
+            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            my_found[among_few] = np.where(keys[place] == wanted, n_each[place], 0)
+    in_order, place = np.empty_like(found), np.empty_like(which)
+    in_order[order], place[order] = found, which
+    return in_order, place, sums
+
+
+def _interpolated(count: np.ndarray, place: np.ndarray, sums: np.ndarray, d: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Discounted share of each word after its context, plus what the discounts leave to the lower order."""
     total, once, twice, more = sums
     known = np.maximum(total, 1)
     back_off = np.where(total > 0, (d[1] * once + d[2] * twice + d[3] * more) / known, 1.0)
-    return np.maximum(count - d[np.minimum(count, 3)], 0) / known + back_off * lower
+    return np.maximum(count - d[np.minimum(count, 3)], 0) / known[place] + back_off[place] * lower
 
 
 def _log_probabilities(model: LanguageModel, keys: np.ndarray, earlier: np.ndarray | np.uint64 = START) -> np.ndarray:
     """log10 of each word's probability after the word before it and the ``earlier`` one."""
     word, context = keys & _LOW, keys >> _HALF
-    n, = _look_up(model.folder, model.id_block, model.n_blocks, word, "followers", ["predecessors"])
+    n, = _look_up(model.folder, model.id_block, model.n_blocks, word, "followers", 1)
     d = model.word_discounts
     p = np.maximum(n - d[np.minimum(n, 3)], 0) / max(model.predecessors, 1) + model.freed / (model.model_words + 1)
     p = _interpolated(*_followers(model, "pair", context, word), model.pair_discounts, p)

@@ -206,6 +206,22 @@ def test_language_model_looks_two_words_back(spark):
     assert 0.9 < total <= 1.0001
 
 
+def test_language_model_of_many_blocks_maps_each_file_once(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 240)
+    words = [f"w{i}" for i in range(4000)]
+    train = spark.createDataFrame([(i, " ".join(words[i:i + 40])) for i in range(0, 4000, 20)], "doc_id long, text string")
+    model = language_model.train(train, new_folder(spark, "lm"))
+    assert model.n_blocks > 150
+    hashes, begins = language_model._tokens(pa.array([" ".join(words)]))
+
+    def scores():
+        keys, earlier, _ = model.triples(hashes, begins)
+        return language_model._log_probabilities(model, keys, earlier)
+    first, opened, really_open = scores(), [], open
+    monkeypatch.setattr("builtins.open", lambda *a, **k: opened.append(a[0]) or really_open(*a, **k))
+    assert (scores() == first).all() and not opened
+
+
 def test_classifier_learns_words_and_stems(spark):
     rng = np.random.default_rng(1)
     # Made-up insults: a fixed word, or a stem with a changing end.

@@ -77,3 +77,7 @@ def test_boxcox_without_positive_values_gives_no_rows(spark):
     from paylens.operators.stats import fit_boxcox_lambda
     df = spark.createDataFrame([(1, 0.0), (2, -5.0), (3, None)], "row_id long, bp double")
     assert fit_boxcox_lambda(df, "bp") is None
+
+
+def test_boxcox_parses_the_survey_rows_once(spark, small_folder):
+    assert not any("survey_rows" in path for path in models.boxcox_pay(spark, small_folder).inputFiles())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.operators.hierarchy import follow_parents
-from paylens.operators.similarity import closest_texts
+from paylens.operators.similarity import closest_texts, near_pairs
 from paylens.operators.vocab import gender_label
 from paylens.plans import pay, peers, reporting, returns, titles
 from paylens.plans.checks import GRADE_CHECK_SQL
@@ -41,6 +41,14 @@ def test_closest_texts_equal_comparing_all(spark, cutoff):
     assert want
 
 
+def test_a_common_word_makes_no_pairs(spark):
+    # Employers made up for this test.
+    names = [c * 6 + " group" for c in "abcdefghijkl"]
+    texts = spark.createDataFrame([(n,) for n in [*names, "aaaaaa groop"]], "text string")
+    others = spark.createDataFrame([(n,) for n in names], "other string")
+    assert {tuple(r) for r in near_pairs(texts, others, 0.9).collect()} == {*zip(names, names), ("aaaaaa groop", "aaaaaa group")}
+
+
 def test_companies_match_by_spelling(spark):
     # Employers made up for this test.
     names = lambda *values: spark.createDataFrame([(v,) for v in values], "company string")

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from paylens.operators import hierarchy
 from paylens.operators.hierarchy import follow_parents
 from paylens.operators.similarity import closest_texts, near_pairs
 from paylens.operators.vocab import gender_label
@@ -86,6 +87,19 @@ def test_chains_of_parents_equal_walking_them(spark):
     assert follow_parents(spark.createDataFrame([], "node long, parent long")).count() == 0
 
 
+def test_finished_chains_do_not_meet_in_one_task(spark, monkeypatch):
+    """Nodes at their top have no key to go on from, so no step may join them by it."""
+    plans = []
+    cut = hierarchy.cut_lineage
+    monkeypatch.setattr(hierarchy, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or cut(df))
+    monkeypatch.setattr(hierarchy, "ROWS_PER_TASK", 2)  # many more tasks than the session's own number
+    nodes = spark.createDataFrame([(i, i - 1 if i % 10 else None) for i in range(50)], "node long, parent long")
+    assert {r.node: (r.level, r.top, r.below) for r in follow_parents(nodes).collect()} == {
+        i: (i % 10, i - i % 10, 9 - i % 10) for i in range(50)}
+    assert plans and not any("Join LeftOuter, (up#" in plan for plan in plans)
+    assert any("RepartitionByExpression [node#" in plan and ", 25" in plan for plan in plans)
+
+
 def test_managers_are_found_by_their_first_id(spark):
     rows = spark.createDataFrame([(1, "a", "7", "7"), (2, "a", "8.0", " 7 "), (3, "a", "7", "8"), (4, "a", None, "9"), (5, "b", "9", "x7")],
                                  "row_id long, submission_id string, employee_id string, manager_id string")
